@@ -355,7 +355,7 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     log = listen_log(spark, data_dir).where(
         (F.col("userId") != "") & F.col("ts").isNotNull()
     ).select(
-        F.col("userId").cast("long").alias("user_id"), "level", "ts", *star.ARRIVAL
+        F.col("userId").try_cast("long").alias("user_id"), "level", "ts", *star.ARRIVAL
     )
     order = ["ts", *star.ARRIVAL]
     bucket = Window.partitionBy("user_id", F.floor(F.col("ts") / 3600000)).orderBy(*order)

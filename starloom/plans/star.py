@@ -304,7 +304,7 @@ def build_songplays_lake(log: DataFrame, songs: DataFrame) -> DataFrame:
 def file_date(src_file: str = "src_file") -> Column:
     """The ``YYYY-MM-DD`` date named in a log file path."""
     text = F.regexp_extract(F.col(src_file), r"(\d{4}-\d{2}-\d{2})", 1)
-    return F.try_to_date(F.nullif(text, F.lit("")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
 
 
 def build_staging_events_hourly(log: DataFrame) -> DataFrame:

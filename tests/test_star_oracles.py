@@ -13,7 +13,11 @@ NAMES = [
     "songs_upsert", "artists_upsert", "users_upsert", "time_upsert", "songplays_upsert",
     "staging_events_typed", "staging_songs_typed", "users_warehouse", "songs_distinct",
     "artists_distinct", "time_warehouse", "songs_lake", "artists_lake", "users_lake",
-    "time_lake", "users_hourly",
+    "time_lake", "users_hourly", "songplays_hourly", "time_hourly", "staging_events_slice",
+    "most_active_users", "plays_by_level", "busiest_days", "users_by_location", "top_artists",
+    "artist_listeners", "daily_active_users", "session_summary", "unmatched_songs",
+    "plays_by_hour_weekday", "late_rows_by_file", "events_deduplicated", "top_songs_daily",
+    "user_level_history",
 ]
 
 
