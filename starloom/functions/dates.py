@@ -23,4 +23,4 @@ def parse_mdy(c) -> Column:
     ``D/S``, impossible dates such as 02302016 and any other text give null.
     """
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "MMddyyyy"))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), F.try_to_date(c, "MMddyyyy"))

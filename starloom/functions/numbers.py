@@ -34,7 +34,7 @@ def to_int_toward_zero(c) -> Column:
 def digits_to_int(c) -> Column:
     """Text of optional sign and decimal digits to int; anything else null."""
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int"))
 
 
 def percent_half_up(part, whole) -> Column:

@@ -50,7 +50,7 @@ def is_play() -> Column:
 
 def numeric_user() -> Column:
     """A logged-in user: ``userId`` made of decimal digits."""
-    return F.col("userId").rlike(r"^[0-9]+$")
+    return F.col("userId").rlike(r"^[0-9]+\z")
 
 
 # ---------------------------------------------------------------- upsert
