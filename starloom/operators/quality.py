@@ -125,16 +125,13 @@ def not_null_report(tables_by_name: Mapping[str, tuple[DataFrame, Sequence[str]]
     return reduce(DataFrame.unionByName, rows)
 
 
-def violations(df: DataFrame, rules: Mapping[str, Column], keys: Sequence[str]) -> DataFrame:
-    """One row per (key, rule) for each rule a row breaks; copies appear once.
+def violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """The rows breaking any rule, once per rule broken, with a ``reason`` column.
 
     ``rules`` maps a reason to a condition that is true for a violating row.
     """
     reasons = F.array(*[F.when(cond, F.lit(reason)) for reason, cond in rules.items()])
-    return (
-        df.select(*keys, F.explode(F.array_compact(reasons)).alias("reason"))
-        .distinct()
-    )
+    return df.select("*", F.explode(F.array_compact(reasons)).alias("reason"))
 
 
 def without_violations(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
