@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions import from_epoch_ms
+from starloom.functions import digits_to_int, from_epoch_ms
 from starloom.plans import star
 from starloom.sources.tables import listen_log, song_records
 
@@ -127,6 +127,23 @@ def time_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- reports on the stars
 
 
+def upsert_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the upsert fact without song lookup and ids, for counting.
+
+    The fact has exactly one row per qualifying play: the song lookup holds
+    one row per (title, name, duration) and is left-joined, so it never
+    changes which rows exist. Reports that only count rows skip it and the
+    serial numbering.
+    """
+    log = listen_log(spark, data_dir)
+    plays = log.where(star.is_play() & F.col("ts").isNotNull() & star.numeric_user())
+    return plays.select(
+        from_epoch_ms("ts").alias("start_time"),
+        digits_to_int("userId").alias("user_id"),
+        "level",
+    )
+
+
 def build_most_active_users(songplays: DataFrame, users: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` users with the most plays; ties broken by user id."""
     counts = songplays.groupBy("user_id").agg(F.count(F.lit(1)).alias("plays"))
@@ -139,13 +156,13 @@ def build_most_active_users(songplays: DataFrame, users: DataFrame, k: int = 5)
 
 
 def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_most_active_users(songplays_upsert(spark, data_dir), users_upsert(spark, data_dir))
+    return build_most_active_users(upsert_fact_rows(spark, data_dir), users_upsert(spark, data_dir))
 
 
 def plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays (not users) per subscription level."""
     return (
-        songplays_upsert(spark, data_dir)
+        upsert_fact_rows(spark, data_dir)
         .groupBy("level")
         .agg(F.count(F.lit(1)).alias("plays"))
         .orderBy(F.desc("plays"), F.asc_nulls_first("level"))
@@ -154,7 +171,7 @@ def plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
-        songplays_upsert(spark, data_dir)
+        upsert_fact_rows(spark, data_dir)
         .groupBy(F.to_date("start_time").alias("play_date"))
         .agg(F.count(F.lit(1)).alias("plays"))
         .orderBy(F.desc("plays"), F.asc("play_date"))
