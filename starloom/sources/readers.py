@@ -34,8 +34,7 @@ def numbered_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame
     files = (
         spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
-        .option("wholetext", True)
-        .text(path)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("src_file"), "value")
     )
     lines = files.select(
