@@ -1,6 +1,6 @@
 -- Check report of one hourly run for the first day with a log file, over the appended facts.
 WITH f AS (
-  SELECT *, CAST(regexp_extract(src_file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS file_day FROM listen_log
+  SELECT *, TRY_CAST(regexp_extract(src_file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS file_day FROM listen_log
 ), p AS (
   SELECT * FROM f WHERE file_day = (SELECT min(file_day) FROM f) AND page = 'NextSong'
 ), s AS (

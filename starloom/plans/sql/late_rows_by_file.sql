@@ -1,6 +1,6 @@
 -- Per log file: rows, rows from an earlier day, and the largest lateness in hours.
 WITH f AS (
-  SELECT *, CAST(regexp_extract(src_file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS file_date FROM listen_log
+  SELECT *, TRY_CAST(regexp_extract(src_file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS file_date FROM listen_log
 ), g AS (
   SELECT *, epoch_ms(CAST(file_date AS TIMESTAMP)) AS day_ms FROM f
 )

@@ -1,6 +1,6 @@
 -- Hourly staging of the log files named for the run date (the first day with a file).
 WITH f AS (
-  SELECT *, CAST(regexp_extract(src_file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS file_day FROM listen_log
+  SELECT *, TRY_CAST(regexp_extract(src_file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS file_day FROM listen_log
 )
 SELECT artist, auth, firstName AS firstname, gender, CAST(itemInSession AS INTEGER) AS iteminsession,
   lastName AS lastname, CAST(round(length) AS DECIMAL(18,0)) AS length, level, location, method, page,
