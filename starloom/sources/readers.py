@@ -24,24 +24,43 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
-def numbered_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """Every line of every file under ``path`` as ``(src_file, src_line, value)``.
+def number_rows(df: DataFrame) -> DataFrame:
+    """Number the rows of each source file 1, 2, 3... in file order.
 
-    Each file is read whole by one task, so line numbers are exact and many
-    files read in parallel. Suited to files of up to a few hundred MB, as
-    log and code-list files are; numbering needs the whole file.
+    ``df`` is a fresh file scan. Rows of one file split keep their order, so
+    each split is numbered on its own and offset by the rows of the earlier
+    splits of its file: only the small table of split sizes is ordered per
+    file, and no file, however large, is numbered by a single task.
     """
-    files = (
+    tagged = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+    sizes = tagged.groupBy("src_file", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("src_file").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = sizes.select(
+        "src_file", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base")
+    )
+    in_split = Window.partitionBy("src_file", "_split").orderBy("_seq")
+    line = (F.col("_base") + F.row_number().over(in_split)).cast("int")
+    cols = [c for c in df.columns]
+    return tagged.join(offsets, ["src_file", "_split"]).select(
+        "src_file", line.alias("src_line"), *cols
+    )
+
+
+def numbered_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    """Every line of every file under ``path`` as ``(src_file, src_line, value)``."""
+    lines = (
         spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
-        .text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("src_file"), "value")
+        .text(path)
     )
-    lines = files.select(
-        "src_file",
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("i", "value"),
-    )
-    return lines.select("src_file", (F.col("i") + 1).cast("int").alias("src_line"), "value")
+    return number_rows(lines)
 
 
 def read_json_tree(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -95,16 +114,8 @@ def read_csv_numbered(spark: SparkSession, path: str, width: int, sep: str = ","
         .option("recursiveFileLookup", True)
         .schema(schema)
         .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("src_file"),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.monotonically_increasing_id().alias("_mid"))
-    )
-    # Within one file split, rows keep their order; number them per file.
-    w = Window.partitionBy("src_file").orderBy("_block", "_mid")
-    return raw.select(
-        "src_file", F.row_number().over(w).cast("int").alias("src_line"),
-        *[f"_c{i}" for i in range(width)],
     )
+    return number_rows(raw)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -76,3 +76,17 @@ def test_partitioned_write_round_trip_keeps_types_and_values(spark, sf0001, tmp_
     assert back.exceptAll(songs).count() == 0 and songs.exceptAll(back).count() == 0
     pruned = back.where(F.col("year") == 0)
     assert "PartitionFilters: [isnotnull(year" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_line_numbers_stay_exact_when_a_file_spans_many_splits(spark, tmp_path):
+    (tmp_path / "big.txt").write_text("".join(f"line {i}\n" for i in range(1, 301)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        df = numbered_lines(spark, str(tmp_path))
+        splits = spark.read.text(str(tmp_path)).select("_metadata.file_block_start").distinct()
+        assert splits.count() > 5
+        got = sorted((r.src_line, r.value) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i, f"line {i}") for i in range(1, 301)]
