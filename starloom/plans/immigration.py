@@ -207,11 +207,11 @@ def build_arrivals_by_port(arrivals: DataFrame, ports: DataFrame) -> DataFrame:
 def build_port_city_share(arrivals: DataFrame, ports: DataFrame, cities: DataFrame) -> DataFrame:
     by_city = build_foreign_born_by_city(cities)
     by_port = build_arrivals_by_port(arrivals, ports)
-    total = arrivals.agg(F.count(F.lit(1)).alias("_total"))
-    joined = by_city.join(by_port, by_city["City"] == by_port["port_name"]).crossJoin(total)
+    total = arrivals.agg(F.count(F.lit(1))).scalar()
+    joined = by_city.join(by_port, by_city["City"] == by_port["port_name"])
     return joined.select(
         "City", "total_foreign_born", "num_im_thru_port",
-        percent_half_up("num_im_thru_port", "_total").alias("percent_im"),
+        percent_half_up("num_im_thru_port", total).alias("percent_im"),
     ).orderBy(F.desc_nulls_last("total_foreign_born"), F.asc("City"))
 
 
