@@ -362,6 +362,10 @@ def top_songs_daily(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_user_level_history(listen_log(spark, data_dir))
+
+
+def build_user_level_history(log: DataFrame) -> DataFrame:
     """Subscription periods: one row per run of events at the same level.
 
     Runs are found in two steps so that no user's whole history lands in one
@@ -369,7 +373,7 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     bucket or change level are kept; then those few candidates per user are
     ordered to find the real changes.
     """
-    log = listen_log(spark, data_dir).where(
+    log = log.where(
         (F.col("userId") != "") & F.col("ts").isNotNull()
     ).select(
         F.col("userId").try_cast("long").alias("user_id"), "level", "ts", *star.ARRIVAL
