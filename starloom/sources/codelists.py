@@ -8,9 +8,8 @@ comments, which may span lines, never forms entries.
 
 The file arrives as one row per line ``(file_name, line_no, line)``. Each
 line's state (inside a comment? inside which list?) is carried down the
-lines of its file with running window aggregates, so many files parse in
-parallel; one file is processed by one task, which suits code-list files
-of a few thousand lines.
+lines of its file with running aggregates over blocks of lines, so files
+parse in parallel and a long file is split over many tasks.
 """
 
 from __future__ import annotations
@@ -24,38 +23,70 @@ _ENTRY = r"^[ \t]*(?:'([^']*)'|([0-9]+))[ \t]*=[ \t]*'(.*)'[ \t]*(;)?[ \t]*$"
 _HEADER = r"^[ \t]*(?i:value)[ \t]+\$?([A-Za-z0-9_]+)"
 
 
-def parse_code_lists(lines: DataFrame) -> DataFrame:
+def _running(df: DataFrame, block_rows: int) -> DataFrame:
+    """Carry comment depth, last list opening and last list end down each file.
+
+    Lines are grouped in blocks of ``block_rows``; the small table of block
+    totals gets running values per file, and windows run only within a
+    block, so no task holds a whole file.
+    """
+    flags = df.select(
+        "*",
+        F.floor(F.col("line_no") / block_rows).alias("_blk"),
+        F.when(F.col("_open_at") > 0, 1).otherwise(0).alias("_o"),
+        F.when(F.col("_close_at") > 0, 1).otherwise(0).alias("_c"),
+        F.when(F.col("_header").isNotNull(), F.col("line_no")).alias("_h"),
+        F.when(F.col("_ends"), F.col("line_no")).alias("_e"),
+    )
+    totals = flags.groupBy("file_name", "_blk").agg(
+        (F.sum("_o") - F.sum("_c")).alias("_depth"), F.max("_h").alias("_hmax"),
+        F.max("_e").alias("_emax"),
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = totals.select(
+        "file_name", "_blk",
+        F.coalesce(F.sum("_depth").over(earlier), F.lit(0)).alias("_depth0"),
+        F.max("_hmax").over(earlier).alias("_h0"),
+        F.max("_emax").over(earlier).alias("_e0"),
+    )
+    in_block = Window.partitionBy("file_name", "_blk").orderBy("line_no")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return flags.join(carried, ["file_name", "_blk"]).select(
+        "*",
+        (F.col("_depth0") + F.coalesce(F.sum(F.col("_o") - F.col("_c")).over(before), F.lit(0)))
+        .alias("_depth_before"),
+        F.greatest(F.col("_h0"), F.max("_h").over(upto)).alias("_opened"),
+        F.greatest(F.col("_e0"), F.max("_e").over(before)).alias("_closed"),
+    )
+
+
+def parse_code_lists(lines: DataFrame, block_rows: int = 100_000) -> DataFrame:
     """One row per entry: ``file_name, line_no, format, code, label``.
 
     ``format`` is the list name without a leading ``$``, lower-cased;
     ``label`` is unescaped and stripped of spaces and tabs.
     """
-    before = (
-        Window.partitionBy("file_name").orderBy("line_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    upto = (
-        Window.partitionBy("file_name").orderBy("line_no")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     no_inline = F.regexp_replace("line", r"/\*.*?\*/", " ")
-    step1 = lines.select(
-        "file_name", "line_no", "line",
+    base = lines.select(
+        "file_name", "line_no",
         no_inline.alias("_text"),
         F.instr(no_inline, "/*").alias("_open_at"),
         F.instr(no_inline, "*/").alias("_close_at"),
     )
-    depth = F.coalesce(
-        F.sum(F.when(F.col("_open_at") > 0, 1).otherwise(0)).over(before)
-        - F.sum(F.when(F.col("_close_at") > 0, 1).otherwise(0)).over(before),
-        F.lit(0),
-    )
-    step2 = step1.withColumn("_in_comment", depth > 0)
+    # Comment state needs the running depth before each line.
+    depth = _running(
+        base.withColumn("_header", F.lit(None).cast("string")).withColumn("_ends", F.lit(False)),
+        block_rows,
+    ).select("file_name", "line_no", "_text", "_open_at", "_close_at",
+             (F.col("_depth_before") > 0).alias("_in_comment"))
     after_close = F.when(
         F.col("_close_at") > 0, F.expr("substring(_text, _close_at + 2)")
     ).otherwise(F.lit(""))
     code_text = F.when(F.col("_in_comment"), after_close).otherwise(F.col("_text"))
-    step3 = step2.withColumn("_code", code_text).withColumn(
+    code = depth.withColumn("_code", code_text).withColumn(
         "_code",
         F.when(F.instr("_code", "/*") > 0, F.expr("substring(_code, 1, instr(_code, '/*') - 1)"))
         .otherwise(F.col("_code")),
@@ -65,23 +96,24 @@ def parse_code_lists(lines: DataFrame) -> DataFrame:
     ends = (is_entry & (F.regexp_extract("_code", _ENTRY, 4) == ";")) | F.col("_code").rlike(
         r"^[ \t]*;[ \t]*$"
     )
-    step4 = step3.select(
-        "file_name", "line_no", "_code",
+    marked = code.select(
+        "file_name", "line_no", "_code", "_open_at", "_close_at",
         F.lower(header).alias("_header"),
         is_entry.alias("_is_entry"),
         ends.alias("_ends"),
     )
-    opened = F.max(F.when(F.col("_header").isNotNull(), F.col("line_no"))).over(upto)
-    closed = F.max(F.when(F.col("_ends"), F.col("line_no"))).over(before)
-    fmt = F.last("_header", ignorenulls=True).over(upto)
-    state = step4.select(
-        "*", opened.alias("_opened"), closed.alias("_closed"), fmt.alias("format")
+    state = _running(marked, block_rows)
+    headers = marked.where(F.col("_header").isNotNull()).select(
+        F.col("file_name").alias("_hf"), F.col("line_no").alias("_hl"),
+        F.col("_header").alias("format"),
     )
     inside = F.col("_opened").isNotNull() & (
         F.col("_closed").isNull() | (F.col("_closed") < F.col("_opened"))
     )
-    entries = state.where(inside & F.col("_is_entry") & F.col("_header").isNull())
-    code = F.coalesce(
+    entries = state.where(inside & F.col("_is_entry") & F.col("_header").isNull()).join(
+        headers, (F.col("file_name") == F.col("_hf")) & (F.col("_opened") == F.col("_hl"))
+    )
+    code_value = F.coalesce(
         F.nullif(F.regexp_extract("_code", _ENTRY, 2), F.lit("")),
         F.regexp_extract("_code", _ENTRY, 1),
     )
@@ -89,6 +121,6 @@ def parse_code_lists(lines: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         "format",
-        code.alias("code"),
+        code_value.alias("code"),
         unquote_label(F.regexp_extract("_code", _ENTRY, 3)).alias("label"),
     )

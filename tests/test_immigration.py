@@ -54,6 +54,14 @@ def test_code_list_parser_handles_comments_padding_and_escapes(spark):
     ]
 
 
+def test_code_list_parse_is_the_same_with_tiny_blocks(spark, sf001):
+    lines = immigration.tables.label_file_lines(spark, sf001)
+    whole = parse_code_lists(lines)
+    tiny = parse_code_lists(lines, block_rows=7)
+    assert whole.count() > 300
+    assert whole.exceptAll(tiny).count() == 0 and tiny.exceptAll(whole).count() == 0
+
+
 def test_port_split_and_state_filter(spark):
     codes = spark.createDataFrame(
         [
