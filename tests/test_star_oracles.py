@@ -1,4 +1,4 @@
-"""Star tables of every profile against their DuckDB reference SQL.
+"""Star tables of every profile against their expected DuckDB SQL.
 
 Run on the regular tables and on the small copy with nulls, repeated rows
 and repeated keys.
