@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import quality, simhash, toxicity
+from starloom.llm import packing, quality, simhash, toxicity
 from starloom.llm.common import id_remainder, labelled_sample, table
 
 #: Scores from which a document counts as toxic, and as good enough to keep.
@@ -48,3 +50,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of 1024 ids."""
+    return packing.pack(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=1024)
