@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import packing, quality, simhash, toxicity
+from starloom.llm import packing, quality, repeats, simhash, toxicity
 from starloom.llm.common import id_remainder, labelled_sample, table
 
 #: Scores from which a document counts as toxic, and as good enough to keep.
@@ -60,3 +60,9 @@ def tokenizer_file(name: str) -> str:
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens placed in training sequences of 1024 ids."""
     return packing.pack(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=1024)
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere."""
+    found = repeats.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
