@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import packing, quality, repeats, simhash, toxicity
+from starloom.llm import packing, pieces, quality, repeats, simhash, toxicity
 from starloom.llm.common import id_remainder, labelled_sample, table
 
 #: Scores from which a document counts as toxic, and as good enough to keep.
@@ -66,3 +66,15 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur elsewhere."""
     found = repeats.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    docs = table(spark, data_dir, "documents")
+    both = pieces.encode_and_decode(spark, tokenizer_file("piece_bpe_32k.model"), F.col("text"))
+    return docs.select("doc_id", both.alias("both")).select(
+        "doc_id",
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("both.ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("both.decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
