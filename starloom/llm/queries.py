@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import packing, pieces, quality, repeats, simhash, toxicity
+from starloom.llm import packing, pieces, quality, repeats, simhash, toxicity, vectors
 from starloom.llm.common import id_remainder, labelled_sample, table
 
 #: Scores from which a document counts as toxic, and as good enough to keep.
@@ -78,3 +78,13 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("both.ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("both.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all vectors that share a label and nearly a direction."""
+    return vectors.near_duplicate_vectors(table(spark, data_dir, "embeddings"), cosine=0.98)
+
+
+def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, among all vectors, of every vector whose id is divisible by 50."""
+    return vectors.top_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
