@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import packing, pieces, quality, repeats, simhash, toxicity, vectors
+from starloom.llm import packing, page_text, pieces, quality, repeats, simhash, toxicity, urls, vectors
 from starloom.llm.common import id_remainder, labelled_sample, table
 
 #: Scores from which a document counts as toxic, and as good enough to keep.
@@ -88,3 +88,20 @@ def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches, among all vectors, of every vector whose id is divisible by 50."""
     return vectors.top_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+#: Which sites and languages the corpus takes pages from.
+URL_RULES = [
+    urls.Rule("block", "net", "/"), urls.Rule("allow", "example.net", "/en/"),
+    urls.Rule("block", "example.com", "/de/"), urls.Rule("allow", "org", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL may be used."""
+    return urls.judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.main_text(table(spark, data_dir, "pages"))
