@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.common import text_session, written
@@ -265,3 +265,13 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
         *(F.col(f"rest.`{c}`") for c in others if c not in new),
         "new.kept_bytes", F.octet_length("text").cast("long").alias("n_bytes"), "new.n_removed", "new.n_spans",
     )
+
+
+def readable(data: Column) -> Column:
+    """Bytes as text, without the pieces of characters that a cut has left."""
+
+    @F.pandas_udf("string")
+    def decode(values: pd.Series) -> pd.Series:
+        return values.map(lambda b: bytes(b).decode("utf-8", "ignore"), na_action="ignore").astype(object)
+
+    return decode(data)
