@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from typing import TypeVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,32 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+T = TypeVar("T")
+HELD: dict[str, object] = {}
+
+
+def held(key: str, make: Callable[[], T]) -> T:
+    """An object that a Python worker keeps from task to task, with what it remembers.
+
+    Only the one asked for last is kept, so that steps do not add up.
+    """
+    if key not in HELD:
+        HELD.clear()
+        HELD[key] = make()
+    return HELD[key]
+
+
+def forget(known: dict, added: Iterable, most: int) -> None:
+    """Drop what was just added if ``known`` has grown past ``most`` entries.
+
+    What came first stays: frequent words are met early, and most later ones
+    never come again.
+    """
+    if len(known) > most:
+        for key in added:
+            known.pop(key, None)
+
+
 def id_remainder(doc_id: Column, parts: int) -> Column:
     """crc32 of the id as text, modulo ``parts``: a stable way to hold rows out."""
     return F.crc32(doc_id.cast("string").cast("binary")) % parts

@@ -14,61 +14,30 @@ pieces of each length and looks their places up in the plan.
 
 from __future__ import annotations
 
-import re
+import base64
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from starloom.llm.common import text_session, written
+from starloom.llm.common import held, text_session, written
 
-#: Chunks of text whose ids a task remembers.
-REMEMBERED = 250_000
-#: A space before white space: there, tokens may span the space.
-BLANK_RUN = re.compile(r" \s")
-WORD_START = re.compile(r"(?<!^) (?=\S)")
+#: Where byte-level BPE tokenizers of this kind cut a text before merging.
+PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-class ChunkEncoder:
-    """Token ids of whole texts by a byte-level BPE tokenizer.
-
-    The tokenizer never joins characters across a space that a word follows,
-    so a text is encoded as chunks of one word each, and the ids of frequent
-    chunks are remembered. Strings that look like special tokens are ordinary
-    text.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def chunks(text: str) -> list[str]:
-        """The text cut before each space that a word follows; the space is left out."""
-        if BLANK_RUN.search(text) or text.endswith(" "):
-            return WORD_START.split(text)
-        return text.split(" ")
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        parts = [self.chunks(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list({c for p in parts for c in p[1:]} - self.known.keys())
-        for i in range(0, len(new), 4096):
-            some = new[i : i + 4096]
-            found = self.tokenizer.encode_batch_fast([" " + c for c in some], add_special_tokens=False)
-            self.known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(some, found))
-        firsts = self.tokenizer.encode_batch_fast([p[0] for p in parts], add_special_tokens=False)
-        for p, first in zip(parts, firsts):
-            yield np.array(first.ids, "<u4").tobytes() + b"".join(map(self.known.__getitem__, p[1:]))
+def encoder(rank_file: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
+    """A byte-level BPE encoder from lines of base64 bytes and rank. Strings
+    that look like special tokens are ordinary text."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 class RoomTree:
@@ -140,22 +109,22 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, rank_path: str, end_id: int, capacity: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Pieces of at most ``capacity`` ids: id, piece, start, length, ids_crc32, and the
     task and the number within task and length that later number them all."""
-    with open(tokenizer_path, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
-    end = np.array([end_id], "<u4").tobytes()
+    with open(rank_path, "rb") as f:
+        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    end, key = np.array([end_id], "<u4").tobytes(), f"packing-{uuid4()}"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = ChunkEncoder(definition.value)
+        encode = held(key, lambda: encoder(ranks.value)).encode_to_numpy
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["id"].tolist(), encoder.encode(["" if t is None else t for t in batch["text"]])):
-                ids += end
+            for doc_id, text in zip(batch["id"].tolist(), batch["text"]):
+                ids = encode(text or "", disallowed_special=()).astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 lengths = [total % capacity] * bool(total % capacity) + [capacity] * (total // capacity)
                 for piece, (start, length) in enumerate(zip(accumulate(lengths, initial=0), lengths)):
@@ -169,7 +138,7 @@ def token_pieces(
 
 
 def pack(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, rank_path: str, end_id: int, capacity: int = 1024, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per piece: id, piece, start, length, ids_crc32, sequence_id, offset.
 
@@ -178,7 +147,7 @@ def pack(
     rows are packed each time. Other columns of the input are not used.
     """
     spark = text_session(docs.sparkSession)
-    pieces = written(token_pieces(docs, tokenizer_path, end_id, capacity, id_col, text_col), "pieces")
+    pieces = written(token_pieces(docs, rank_path, end_id, capacity, id_col, text_col), "pieces")
     per_task = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
     first = per_task.select("task", "length", F.coalesce(before, F.lit(0)).alias("first"))

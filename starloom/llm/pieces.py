@@ -13,6 +13,7 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
+from uuid import uuid4
 
 import ahocorasick
 import numpy as np
@@ -21,6 +22,8 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.common import forget, held
+
 #: The vocabulary writes spaces as this mark.
 SPACE = "▁"
 #: Words and pairs of pieces that a task remembers.
@@ -126,7 +129,9 @@ class PieceCodec:
             end -= 1
         found = self.parts.get(word[:end])
         if found is None:
-            found = self.parts[word[:end]] = self.encode_part(word[:end])
+            found = self.encode_part(word[:end])
+            if len(self.parts) < REMEMBERED:
+                self.parts[word[:end]] = found
         return found + self.encode_part(word[end:]) if end < len(word) else found
 
     def encode_part(self, word: str) -> bytes:
@@ -163,15 +168,14 @@ class PieceCodec:
         else:
             words = text.split(" ")
         known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
         if len(self.pairs) > 2 * REMEMBERED:
             self.pairs.clear()
-        for w in set(words).difference(known):
+        new = set(words).difference(known)
+        for w in new:
             known[w] = self.encode_word(SPACE + w)
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+        ids = np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+        forget(known, new, REMEMBERED)
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids, without the space that encoding puts first.
@@ -193,13 +197,12 @@ def encode_and_decode(spark: SparkSession, model_path: str, text: Column) -> Col
     """A struct column of a text's ids and of the text decoded from them."""
     with open(model_path, "rb") as f:
         model = spark.sparkContext.broadcast(f.read())
-    codec: list[PieceCodec] = []
+    key = f"pieces-{uuid4()}"
 
     @F.pandas_udf("ids array<int>, decoded string")
     def both(texts: pd.Series) -> pd.DataFrame:
-        if not codec:
-            codec.append(PieceCodec(model.value))
-        ids = [codec[0].encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [codec[0].decode(i) for i in ids]})
+        codec = held(key, lambda: PieceCodec(model.value))
+        ids = [codec.encode(t) for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) for i in ids]})
 
     return both(text)

@@ -59,7 +59,7 @@ def tokenizer_file(name: str) -> str:
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens placed in training sequences of 1024 ids."""
-    return packing.pack(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=1024)
+    return packing.pack(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), end_id=2, capacity=1024)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

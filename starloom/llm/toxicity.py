@@ -20,12 +20,15 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.llm.common import forget, held
+
 #: Letters of the subsequences that are counted.
 LETTERS = 4
 #: Cost of each letter that a matching subsequence spans.
@@ -235,24 +238,23 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}}
 
-    def word_scores(self, words: set[str]) -> dict[str, float]:
-        """What each word adds to the margin of its sentence."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        if self.landmarks and (new := [w for w in words if w not in self.known]):
+    def learn(self, words: set[str]) -> list[str]:
+        """Store what each word adds to the margin of its sentence; the words that were new."""
+        new = [w for w in words if w not in self.known] if self.landmarks else []
+        if new:
             cut = [windows(w) for w in new]
             distinct = list({s for spans in cut for s in spans})
             at, l, value = self.landmarks.similar(distinct)
             sums = np.bincount(at, self.weights[l] * value, len(distinct))
             score = dict(zip(distinct, sums.tolist()))
             self.known.update((w, sum(map(score.__getitem__, spans))) for w, spans in zip(new, cut))
-        return self.known
+        return new
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         """One score per text; null and empty texts get that of a text without insults."""
         texts = [t or "" for t in texts]
         distinct = [set(words_of(t)) for t in texts]
-        known = self.word_scores(set().union(*distinct))
+        new, known = self.learn(set().union(*distinct)), self.known
         margins = []
         for text, seen in zip(texts, distinct):
             worst = 0.0
@@ -260,6 +262,7 @@ class ToxicityModel:
                 sentences = (set(words_of(s)) for s in SENTENCE_END.split(text))
                 worst = max(*(sum(known.get(w, 0.0) for w in s) for s in sentences), *map(known.__getitem__, seen))
             margins.append(worst)
+        forget(known, new, REMEMBERED)
         z = self.slope * (np.array(margins, float) + self.offset) + self.shift
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
@@ -327,8 +330,10 @@ def train(examples: list[tuple[str, int]], max_landmarks: int = 160, turns: int
 def toxicity(model: ToxicityModel, text: Column) -> Column:
     """The score of a text column as a column; nulls score as empty texts."""
 
+    key = f"toxicity-{uuid4()}"
+
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(texts))
+        return pd.Series(held(key, lambda: model).scores(texts))
 
     return score(text)
