@@ -43,7 +43,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Places of the documents' tokens in sequences of 1024 ids."""
     text_session(spark)
-    return packing.pack(docs, queries.tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=1024)
+    return packing.pack(docs, queries.tokenizer_file("byte_bpe_50k.tiktoken"), end_id=2, capacity=1024)
 
 
 STAGES = [
