@@ -6,9 +6,8 @@ records in its checkpoint which files went into which micro-batch. Sinks are
 overwrites its own output folder instead of adding to it, so every input
 row counts once across stops and restarts.
 
-By default late rows are never dropped: the aggregations keep state without
-a watermark (the hourly counts accept an optional lateness bound). Hour
-counts keep one state row per hour; the distinct-listener
+Late rows are never dropped: the aggregations keep state without a watermark.
+Hour counts keep one state row per hour; the distinct-listener
 stream keeps the keys of the events it has seen, spread over the state
 store's partitions (configure the RocksDB provider on a cluster).
 """
@@ -79,16 +78,12 @@ def plays(stream: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ plays per hour
 
 
-def plays_per_hour_updates(stream: DataFrame, late_limit: str | None = None) -> DataFrame:
+def plays_per_hour_updates(stream: DataFrame) -> DataFrame:
     """Running play counts per UTC hour; every batch emits the hours it changed.
 
-    Without ``late_limit`` no row is ever too late and one state row per hour
-    is kept. With it (such as ``"2 days"``), hours older than the watermark
-    leave the state and rows arriving after that are dropped.
+    No row is ever too late; the state keeps one row per hour.
     """
     timed = plays(stream).withColumn("_event_time", from_epoch_ms("ts"))
-    if late_limit:
-        timed = timed.withWatermark("_event_time", late_limit)
     hours = F.window("_event_time", "1 hour")
     return timed.groupBy(hours.alias("w")).agg(F.count(F.lit(1)).alias("plays")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "plays"
@@ -97,10 +92,10 @@ def plays_per_hour_updates(stream: DataFrame, late_limit: str | None = None) ->
 
 def run_plays_per_hour(
     spark: SparkSession, source: str, out: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, late_limit: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     stream = log_file_stream(spark, source, max_files_per_trigger)
-    run_available(plays_per_hour_updates(stream, late_limit), batch_writer(out), checkpoint)
+    run_available(plays_per_hour_updates(stream), batch_writer(out), checkpoint)
 
 
 def plays_per_hour_result(spark: SparkSession, out: str) -> DataFrame:

@@ -72,12 +72,10 @@ def test_incremental_fact_loads_each_row_once(spark, tmp_path):
     assert {r.passed for r in reports.collect()} == {False}
 
 
-def test_a_lateness_bound_drops_rows_behind_the_watermark(spark, tmp_path):
+def test_a_play_that_arrives_days_late_still_counts(spark, tmp_path):
     src, out, ckpt = tmp_path / "in", str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(src / "d1", "day1", [event("d1", 1, T0 + 10 * 24 * HOUR)])
-    logs.run_plays_per_hour(spark, f"{src}/*", out, ckpt, late_limit="1 hour")
-    logs.run_plays_per_hour(spark, f"{src}/*", out, ckpt, late_limit="1 hour")
+    logs.run_plays_per_hour(spark, f"{src}/*", out, ckpt)
     land(src / "d2", "day2", [event("d2", 1, T0 + 10), event("d2", 2, T0 + 10 * 24 * HOUR + 20)])
-    logs.run_plays_per_hour(spark, f"{src}/*", out, ckpt, late_limit="1 hour")
-    got = {(r.window_start.day, r.plays) for r in logs.plays_per_hour_result(spark, out).collect()}
-    assert got == {(11, 2)}
+    logs.run_plays_per_hour(spark, f"{src}/*", out, ckpt)
+    assert sorted(r.plays for r in logs.plays_per_hour_result(spark, out).collect()) == [1, 2]
