@@ -6,15 +6,17 @@ or at a line holding only ``;``. Codes are bare numbers or quoted text;
 labels may carry padding and ``''`` for a quote. Text inside ``/* */``
 comments, which may span lines, never forms entries.
 
+Comments do not nest, and ``/*`` inside a quoted label opens none.
+
 The file arrives as one row per line ``(file_name, line_no, line)``. Each
-line's state (inside a comment? inside which list?) is carried down the
-lines of its file with running aggregates over blocks of lines, so files
+line's state (inside a comment? inside which list?) is the one that an earlier
+line of its file has set last. It is carried down in blocks of lines, so files
 parse in parallel and a long file is split over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import unquote_label
@@ -22,45 +24,26 @@ from starloom.functions import unquote_label
 _ENTRY = r"^[ \t]*(?:'([^']*)'|([0-9]+))[ \t]*=[ \t]*'(.*)'[ \t]*(;)?[ \t]*$"
 _HEADER = r"^[ \t]*(?i:value)[ \t]+\$?([A-Za-z0-9_]+)"
 
+# Quoted text, which hides comment marks, or a comment up to its end or the line's.
+_QUOTE_OR_COMMENT = r"('[^']*')|/\*(?:.*?\*/|.*$)"
+# A line that ends inside a comment which it has opened itself.
+_LEFT_OPEN = r"^(?:'[^']*'|'(?![^']*')|/\*.*?\*/|(?!/\*)[^'])*+/\*"
+
 
-def _running(df: DataFrame, block_rows: int) -> DataFrame:
-    """Carry comment depth, last list opening and last list end down each file.
+def _carry(lines: DataFrame, name: str, value: Column, block_rows: int) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` of the earlier lines of the same file.
 
-    Lines are grouped in blocks of ``block_rows``; the small table of block
-    totals gets running values per file, and windows run only within a
-    block, so no task holds a whole file.
+    Blocks of ``block_rows`` lines pass on their last value, and windows run
+    only within a block, so no task holds a whole file.
     """
-    flags = df.select(
-        "*",
-        F.floor(F.col("line_no") / block_rows).alias("_blk"),
-        F.when(F.col("_open_at") > 0, 1).otherwise(0).alias("_o"),
-        F.when(F.col("_close_at") > 0, 1).otherwise(0).alias("_c"),
-        F.when(F.col("_header").isNotNull(), F.col("line_no")).alias("_h"),
-        F.when(F.col("_ends"), F.col("line_no")).alias("_e"),
-    )
-    totals = flags.groupBy("file_name", "_blk").agg(
-        (F.sum("_o") - F.sum("_c")).alias("_depth"), F.max("_h").alias("_hmax"),
-        F.max("_e").alias("_emax"),
-    )
-    earlier = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carried = totals.select(
-        "file_name", "_blk",
-        F.coalesce(F.sum("_depth").over(earlier), F.lit(0)).alias("_depth0"),
-        F.max("_hmax").over(earlier).alias("_h0"),
-        F.max("_emax").over(earlier).alias("_e0"),
-    )
-    in_block = Window.partitionBy("file_name", "_blk").orderBy("line_no")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return flags.join(carried, ["file_name", "_blk"]).select(
-        "*",
-        (F.col("_depth0") + F.coalesce(F.sum(F.col("_o") - F.col("_c")).over(before), F.lit(0)))
-        .alias("_depth_before"),
-        F.greatest(F.col("_h0"), F.max("_h").over(upto)).alias("_opened"),
-        F.greatest(F.col("_e0"), F.max("_e").over(before)).alias("_closed"),
+    rows = lines.withColumn("_set", F.when(value.isNotNull(), F.struct("line_no", value.alias("v")))).withColumn(
+        "_block", F.floor(F.col("line_no") / block_rows)
     )
+    until_now = lambda part, order: Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("file_name", "_block").agg(F.max("_set").alias("_last"))
+    blocks = blocks.select("file_name", "_block", F.max("_last").over(until_now(["file_name"], "_block")).alias("_from"))
+    last = F.coalesce(F.max("_set").over(until_now(["file_name", "_block"], "line_no")), F.col("_from"))
+    return rows.join(blocks, ["file_name", "_block"]).withColumn(name, last["v"]).drop("_set", "_block", "_from")
 
 
 def parse_code_lists(lines: DataFrame, block_rows: int = 100_000) -> DataFrame:
@@ -69,58 +52,22 @@ def parse_code_lists(lines: DataFrame, block_rows: int = 100_000) -> DataFrame:
     ``format`` is the list name without a leading ``$``, lower-cased;
     ``label`` is unescaped and stripped of spaces and tabs.
     """
-    no_inline = F.regexp_replace("line", r"/\*.*?\*/", " ")
-    base = lines.select(
-        "file_name", "line_no",
-        no_inline.alias("_text"),
-        F.instr(no_inline, "/*").alias("_open_at"),
-        F.instr(no_inline, "*/").alias("_close_at"),
-    )
-    # Comment state needs the running depth before each line.
-    depth = _running(
-        base.withColumn("_header", F.lit(None).cast("string")).withColumn("_ends", F.lit(False)),
-        block_rows,
-    ).select("file_name", "line_no", "_text", "_open_at", "_close_at",
-             (F.col("_depth_before") > 0).alias("_in_comment"))
-    after_close = F.when(
-        F.col("_close_at") > 0, F.expr("substring(_text, _close_at + 2)")
-    ).otherwise(F.lit(""))
-    code_text = F.when(F.col("_in_comment"), after_close).otherwise(F.col("_text"))
-    code = depth.withColumn("_code", code_text).withColumn(
-        "_code",
-        F.when(F.instr("_code", "/*") > 0, F.expr("substring(_code, 1, instr(_code, '/*') - 1)"))
-        .otherwise(F.col("_code")),
+    line = F.coalesce("line", F.lit(""))
+    ends_at = F.instr(line, "*/")
+    rest = F.when(ends_at > 0, F.substring(line, ends_at + 2, F.length(line))).otherwise("")
+    outside = lambda text: F.regexp_replace(text, _QUOTE_OR_COMMENT, "$1")
+    # Whether the next line starts in a comment, for a line that starts outside or inside one.
+    opened, stays = line.rlike(_LEFT_OPEN), (ends_at == 0) | rest.rlike(_LEFT_OPEN)
+    read = lines.select("file_name", "line_no", outside(line).alias("_out"), outside(rest).alias("_in"), opened.alias("_opened"), stays.alias("_stays"))
+    decided = F.when(F.col("_opened") | ~F.col("_stays"), F.col("_opened"))  # else the state passes through
+    code = _carry(read, "_comment", decided, block_rows).select(
+        "file_name", "line_no", F.when(F.coalesce("_comment", F.lit(False)), F.col("_in")).otherwise(F.col("_out")).alias("_code")
     )
-    header = F.nullif(F.regexp_extract("_code", _HEADER, 1), F.lit(""))
+    # A header opens its list, an end closes it: the last of them says where an entry belongs.
+    header = F.nullif(F.lower(F.regexp_extract("_code", _HEADER, 1)), F.lit(""))
     is_entry = F.col("_code").rlike(_ENTRY)
-    ends = (is_entry & (F.regexp_extract("_code", _ENTRY, 4) == ";")) | F.col("_code").rlike(
-        r"^[ \t]*;[ \t]*$"
-    )
-    marked = code.select(
-        "file_name", "line_no", "_code", "_open_at", "_close_at",
-        F.lower(header).alias("_header"),
-        is_entry.alias("_is_entry"),
-        ends.alias("_ends"),
-    )
-    state = _running(marked, block_rows)
-    headers = marked.where(F.col("_header").isNotNull()).select(
-        F.col("file_name").alias("_hf"), F.col("line_no").alias("_hl"),
-        F.col("_header").alias("format"),
-    )
-    inside = F.col("_opened").isNotNull() & (
-        F.col("_closed").isNull() | (F.col("_closed") < F.col("_opened"))
-    )
-    entries = state.where(inside & F.col("_is_entry") & F.col("_header").isNull()).join(
-        headers, (F.col("file_name") == F.col("_hf")) & (F.col("_opened") == F.col("_hl"))
-    )
-    code_value = F.coalesce(
-        F.nullif(F.regexp_extract("_code", _ENTRY, 2), F.lit("")),
-        F.regexp_extract("_code", _ENTRY, 1),
-    )
-    return entries.select(
-        "file_name",
-        "line_no",
-        "format",
-        code_value.alias("code"),
-        unquote_label(F.regexp_extract("_code", _ENTRY, 3)).alias("label"),
-    )
+    ends = (is_entry & (F.regexp_extract("_code", _ENTRY, 4) == ";")) | F.col("_code").rlike(r"^[ \t]*;[ \t]*$")
+    entries = _carry(code, "format", F.coalesce(header, F.when(ends, F.lit(""))), block_rows).where(is_entry & (F.col("format") != ""))
+    code_value = F.coalesce(F.nullif(F.regexp_extract("_code", _ENTRY, 2), F.lit("")), F.regexp_extract("_code", _ENTRY, 1))
+    label = unquote_label(F.regexp_extract("_code", _ENTRY, 3))
+    return entries.select("file_name", "line_no", "format", code_value.alias("code"), label.alias("label"))

@@ -111,3 +111,12 @@ def test_null_profile_of_an_empty_table_is_null(spark, sf001):
     prof = immigration.build_null_profile(immigration.build_arrivals_clean(raw, keep_sparse=True))
     rows = prof.collect()
     assert len(rows) == 24 and all(r.null_percent is None for r in rows)
+
+
+def test_comment_marks_in_comments_and_labels_hide_no_entries(spark):
+    text = ["value i94model", "/* one /* two", "9 = 'hidden'", "*/ 1 = 'A /* b'", "2 = 'C' /* x */", "3 = 'it''s'  /* open", "4 = 'hidden' */", "5 = 'E' ;", "6 = 'after'"]
+    lines = spark.createDataFrame([("f", n, line) for n, line in enumerate(text, 1)], "file_name string, line_no int, line string")
+    for block_rows in (2, 100):
+        got = parse_code_lists(lines, block_rows).orderBy("line_no").collect()
+        assert [(r.format, r.code, r.label) for r in got] == [
+            ("i94model", "1", "A /* b"), ("i94model", "2", "C"), ("i94model", "3", "it's"), ("i94model", "5", "E")]
