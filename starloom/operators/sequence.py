@@ -2,17 +2,9 @@
 
 A serial key numbers rows 1, 2, 3... in a total order, the way a ``SERIAL``
 column fills in insert order. A global ``row_number`` would pull every row
-into one task, so the numbering is done in three distributed steps:
-
-1. Identical rows collapse into one row with a multiplicity (an
-   aggregation, reduced map-side; a group of copies never lands whole in
-   one task).
-2. Rows are grouped into blocks by a coarse prefix of the order (such as the
-   source file and a range of line numbers). The small table of block sizes
-   gets running totals; within a block a window assigns running offsets.
-   A block holds at most ``block_rows`` distinct order values.
-3. Each collapsed row expands back to its copies with consecutive ids; a
-   very large group of copies expands in chunks spread over tasks.
+into one task. Instead the rows are range-partitioned and sorted once and kept
+as a checkpoint; a row's number is its place in its partition plus the sizes
+of the partitions before it, of which there are only as many as tasks.
 """
 
 from __future__ import annotations
@@ -22,76 +14,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MULT = "_mult"
-_BASE = "_block_base"
-_OFF = "_offset"
+from starloom.session import work_dir
 
 
-def with_sequence(
-    df: DataFrame,
-    order: Sequence[str],
-    id_col: str,
-    start: int | Column = 1,
-    block_rows: int = 1_000_000,
-    chunk_rows: int = 1_000_000,
-) -> DataFrame:
+def with_sequence(df: DataFrame, order: Sequence[str], id_col: str, start: int | Column = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ascending ``order``.
 
-    The last ``order`` column must be numeric (a line number or time); the
-    others define coarse blocks. Rows that are equal in all ``order``
-    columns and differ elsewhere are ordered by their remaining values, so
-    the numbering is deterministic; identical rows get consecutive ids.
-    ``start`` may be a literal or a one-value column expression such as a
-    stored maximum plus one.
+    Rows that are equal in all ``order`` columns and differ elsewhere are
+    ordered by their remaining values, so the numbering is deterministic;
+    identical rows get consecutive ids. ``start`` may be a literal or a
+    one-value column expression such as a stored maximum plus one.
     """
-    order = list(order)
-    cols = df.columns
-    rest = [c for c in cols if c not in order]
-    *prefix, fine = order
-    block_cols = [*prefix, "_blk"]
-
-    keyed = (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias(_MULT))
-        .withColumn("_blk", F.floor(F.col(fine) / F.lit(block_rows)))
-    )
-    blocks = keyed.groupBy(*block_cols).agg(F.sum(_MULT).alias("_n"))
-    all_blocks = Window.orderBy(*block_cols).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        *block_cols, F.coalesce(F.sum("_n").over(all_blocks), F.lit(0)).alias(_BASE)
-    )
-    in_block = (
-        Window.partitionBy(*block_cols)
-        .orderBy(*order, *rest)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    offsets = keyed.join(blocks, block_cols).withColumn(
-        _OFF,
-        F.col(_BASE) + F.coalesce(F.sum(_MULT).over(in_block), F.lit(0)) + start_col,
-    )
-
-    small = offsets.where(F.col(_MULT) <= chunk_rows).withColumn(
-        "_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col(_MULT) - 1))
-    )
-    big = (
-        offsets.where(F.col(_MULT) > chunk_rows)
-        .withColumn("_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(_MULT) - 1) / chunk_rows))))
-        .repartition("_c")
-        .withColumn(
-            "_i",
-            F.explode(
-                F.sequence(
-                    F.col("_c") * chunk_rows,
-                    F.least(F.col(_MULT), (F.col("_c") + 1) * chunk_rows) - 1,
-                )
-            ),
-        )
-        .drop("_c")
-    )
-    return small.unionByName(big).select(
-        (F.col(_OFF) + F.col("_i")).cast("long").alias(id_col), *cols
-    )
+    work_dir(df.sparkSession)
+    keys = [*order, *(c for c in df.columns if c not in order)]
+    place = F.monotonically_increasing_id()  # partition number in the upper bits, place in the lower 33
+    rows = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", place).checkpoint()
+    rows = rows.withColumn("_part", F.shiftright("_place", 33))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("_part").agg(F.count("*").alias("_n")).select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    first = start if isinstance(start, Column) else F.lit(start)
+    number = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + first
+    return rows.join(F.broadcast(parts), "_part").select(number.cast("long").alias(id_col), *df.columns)
 
 
 def with_unique_id(df: DataFrame, id_col: str) -> DataFrame:

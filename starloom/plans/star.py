@@ -138,15 +138,18 @@ def build_songplays_upsert(
     start: int | Column = 1,
 ) -> DataFrame:
     """Exactly one fact row per play, numbered in arrival order from ``start``."""
-    plays = log.where(is_play() & F.col("ts").isNotNull() & numeric_user())
+    plays = log.where(is_play() & F.col("ts").isNotNull() & numeric_user()).select(
+        *ARRIVAL, "ts", "userId", "level", "song", "artist", "length", "sessionId", "location", "userAgent"
+    )
+    plays = with_sequence(plays, ARRIVAL, "songplay_id", start=start)
     lookup = song_lookup_upsert(songs_upsert, artists_upsert)
     cond = [
         plays["song"] == lookup["_title"],
         plays["artist"] == lookup["_name"],
         plays["length"] == lookup["_duration"],
     ]
-    matched = plays.join(lookup, cond, "left").select(
-        *ARRIVAL,
+    return plays.join(lookup, cond, "left").select(
+        "songplay_id",
         from_epoch_ms("ts").alias("start_time"),
         digits_to_int("userId").alias("user_id"),
         "level",
@@ -155,8 +158,7 @@ def build_songplays_upsert(
         F.col("sessionId").cast("int").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
-    )
-    return with_sequence(matched, ARRIVAL, "songplay_id", start=start).select(*FACT_COLS)
+    ).select(*FACT_COLS)
 
 
 # ------------------------------------------------------------- warehouse
@@ -327,9 +329,12 @@ def build_staging_events_hourly(log: DataFrame) -> DataFrame:
 
 
 def build_staging_events_slice(log: DataFrame, run_date) -> DataFrame:
-    """Hourly staging of only the log files named for ``run_date``."""
-    day = F.lit(str(run_date)).cast("date")
-    return build_staging_events_hourly(log.where(file_date() == day))
+    """Hourly staging of only the log files named for ``run_date``.
+
+    The plain text test is there for the scan, which can skip by it.
+    """
+    named = F.col("src_file").contains(str(run_date)) & (file_date() == F.lit(str(run_date)).cast("date"))
+    return build_staging_events_hourly(log.where(named))
 
 
 def build_songplays_hourly(staging_events: DataFrame, staging_songs: DataFrame) -> DataFrame:

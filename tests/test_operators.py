@@ -71,7 +71,7 @@ def test_dense_sequence_equals_a_global_row_number(spark):
     data = [("f1", i, f"p{i}") for i in range(1, 40)]
     data += [("f1", 7, "p7")] * 4 + [("f2", 3, "c")] * 11 + [("f0", 2, "z")]
     df = spark.createDataFrame(data, "src_file string, src_line int, payload string")
-    got = with_sequence(df, ["src_file", "src_line"], "id", start=100, block_rows=4, chunk_rows=3)
+    got = with_sequence(df, ["src_file", "src_line"], "id", start=100)
     w = Window.orderBy("src_file", "src_line", "payload")
     expected = df.select((F.row_number().over(w) + 99).alias("id"), *df.columns)
     assert rows(got, "id", "src_file", "src_line", "payload") == rows(
