@@ -126,10 +126,20 @@ def quarantine(spark: SparkSession, log: DataFrame, dest: str) -> tuple[DataFram
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    report, _ = quarantine(spark, listen_log(spark, data_dir), new_run_dir(spark, "quarantine"))
+    """Why plays cannot load; the others are loaded into the fact and user tables."""
+    dest = new_run_dir(spark, "constrained_load")
+    report, clean = quarantine(spark, listen_log(spark, data_dir), f"{dest}/quarantine")
+    load_clean(clean, song_records(spark, data_dir), dest)
     return report
 
 
+def load_clean(plays: DataFrame, songs_raw: DataFrame, dest: str) -> tuple[DataFrame, DataFrame]:
+    """Load plays without violations; returns the stored fact and user tables."""
+    staged = star.build_staging_events_hourly(plays)
+    fact = write_parquet(star.build_songplays_hourly(staged, star.build_staging_songs(songs_raw)), f"{dest}/songplays")
+    return fact, write_parquet(star.build_users_hourly(staged), f"{dest}/users")
+
+
 def song_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per song file, flagging files with more than one record."""
     return song_records(spark, data_dir).groupBy("src_file").agg(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import digits_to_int
 from starloom.operators.keyed import pick_by_order
-from starloom.sources.sinks import write_clustered
+from starloom.sources.sinks import write_clustered, write_csv_quoted
 from starloom.sources.tables import EVENT_CSV_FIELDS, event_csv
 from starloom.session import new_run_dir
 
@@ -109,7 +109,9 @@ def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_extract(event_csv(spark, data_dir))
+    """The extract as stored: one CSV file with a header and every field quoted."""
+    extract = build_extract(event_csv(spark, data_dir))
+    return write_csv_quoted(extract, new_run_dir(spark, "history_extract"), single_file=True)
 
 
 def user_library(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +129,7 @@ def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- fixed lookups
 
 
-def most_rewritten_position(extract: DataFrame) -> tuple[int, int]:
+def most_rewritten_position(extract: DataFrame) -> tuple[int | None, int | None]:
     """Default lookup key: the (session, item) written most often, then smallest."""
     row = (
         extract.groupBy(strict_int("sessionId").alias("s"), strict_int("itemInSession").alias("i"))
@@ -135,7 +137,7 @@ def most_rewritten_position(extract: DataFrame) -> tuple[int, int]:
         .orderBy(F.desc("n"), "s", "i")
         .first()
     )
-    return int(row["s"]), int(row["i"])
+    return (row["s"], row["i"]) if row else (None, None)
 
 
 def build_session_item(library: DataFrame, session: int, item: int) -> DataFrame:
@@ -176,7 +178,7 @@ def session_playlist(spark: SparkSession, data_dir: str, user: int | None = None
             .orderBy(F.desc("n"), "u", "s")
             .first()
         )
-        user, session = int(row["u"]), int(row["s"])
+        user, session = (row["u"], row["s"]) if row else (None, None)
     return build_session_playlist(build_session_library(extract), user, session)
 
 
@@ -188,7 +190,7 @@ def song_listeners(spark: SparkSession, data_dir: str, title: str | None = None)
             extract.groupBy("song").agg(F.count_distinct("userId").alias("n"))
             .orderBy(F.desc("n"), "song").first()
         )
-        title = row["song"]
+        title = row["song"] if row else None
     return build_song_listeners(build_user_history(extract), title)
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from starloom.operators.keyed import upsert_columns
 from starloom.operators.quality import CheckFailed, table_summary
 from starloom.plans import checks, history, immigration, star
-from starloom.session import configure, new_run_dir, work_dir
+from starloom.session import configure, new_run_dir
 from starloom.sources import tables
 from starloom.sources.catalog import reset_namespace
 from starloom.sources.readers import read_conformed
@@ -45,13 +45,32 @@ from starloom.sources.sinks import (
 
 
 def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing is stored there."""
+    """The Parquet table at ``path``, or None when that path does not exist.
+
+    Anything else that keeps the table from being read is raised: a folder left
+    by an interrupted write must not pass for an empty table.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def users_version(spark: SparkSession, dest: str) -> int:
+    """The number of the newest complete version of the stored users, 0 without any."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{dest}/users/version=*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found), default=0)
+
+
+def stored_users(spark: SparkSession, dest: str) -> DataFrame | None:
+    """The newest complete version of the users table, or None without any."""
+    version = users_version(spark, dest)
+    return spark.read.parquet(f"{dest}/users/version={version}") if version else None
+
+
 def row_counts(paths: dict[str, str], spark: SparkSession) -> DataFrame:
     """``(table_name, row_count)`` of stored tables, counted in one job."""
     summary = table_summary({name: spark.read.parquet(p) for name, p in paths.items()})
@@ -65,17 +84,21 @@ def run_upsert(spark: SparkSession, songs_raw: DataFrame, log_raw: DataFrame, de
     """Merge songs then log rows into the five keyed tables stored under ``dest``.
 
     Stored rows count as earlier than every new row: songs, artists and time
-    keep stored keys (new keys are appended), users take the newest level
-    (the table is rewritten), and fact ids continue after the stored maximum
-    (new facts are appended).
+    keep stored keys (new keys are appended), users take the newest level, and
+    fact ids continue after the stored maximum
+    (new facts are appended). Each run writes the users as a new version and
+    leaves the earlier ones, so an interrupted run loses none.
     """
     configure(spark)
-    work_dir(spark)
     songs_raw = read_conformed(songs_raw, SONG_SCHEMA)
     log_raw = read_conformed(log_raw, EVENT_SCHEMA)
     paths = {name: f"{dest}/{name}" for name in UPSERT_SPECS}
     stored = {}
     for name, spec in UPSERT_SPECS.items():
+        if name == "users":
+            df = stored_users(spark, dest)
+            stored[name] = spark.createDataFrame([], spec.schema) if df is None else df.select(*spec.schema.names)
+            continue
         df = stored_table(spark, paths[name])
         if df is None:
             spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(paths[name])
@@ -93,7 +116,8 @@ def run_upsert(spark: SparkSession, songs_raw: DataFrame, log_raw: DataFrame, de
 
     new_users = star.build_users_upsert(log_raw).withColumn("_order", F.lit(0))
     users = upsert_columns(stored["users"], new_users, ["user_id"], ["_order"], ["level"])
-    users.checkpoint(eager=True).write.mode("overwrite").parquet(paths["users"])
+    paths["users"] = f"{dest}/users/version={users_version(spark, dest) + 1}"
+    users.write.mode("overwrite").parquet(paths["users"])
 
     append_new_keys("time", star.build_time_upsert(log_raw), "start_time")
 
@@ -182,7 +206,7 @@ def run_lake(
     for name, df in built.items():
         paths[name] = f"{dest}/{name}"
         if parts[name]:
-            write_partitioned(df, paths[name], parts[name])
+            write_partitioned(df, paths[name], parts[name], many_folders="artist_id" in parts[name])
         else:
             write_parquet(df, paths[name])
     return row_counts(paths, spark)
@@ -254,7 +278,7 @@ def run_history(spark: SparkSession, events_raw: DataFrame, dest: str) -> DataFr
     configure(spark)
     extract = history.build_extract(events_raw, keep_arrival=True)
     out = {"extract": f"{dest}/extract"}
-    write_csv_quoted(extract.drop("src_file", "src_line"), out["extract"])
+    write_csv_quoted(extract.drop("src_file", "src_line"), out["extract"], single_file=True)
     builders = {
         "user_library": history.build_user_library,
         "session_library": history.build_session_library,

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions import digits_to_int, from_epoch_ms
 from starloom.plans import star
+from starloom.session import new_run_dir
+from starloom.sources.sinks import write_parquet
 from starloom.sources.tables import listen_log, song_records
 
 # ----------------------------------------------------- star tables by profile
@@ -105,9 +107,9 @@ def first_log_date(spark: SparkSession, data_dir: str):
 
 
 def staging_events_slice(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
-    """Hourly staging for one run date (default: the first day with a log file)."""
+    """The staging table after one run date's load (default: the first day with a log file)."""
     run_date = run_date or first_log_date(spark, data_dir)
-    return star.build_staging_events_slice(listen_log(spark, data_dir), run_date)
+    return write_parquet(star.build_staging_events_slice(listen_log(spark, data_dir), run_date), new_run_dir(spark, "staging_events"))
 
 
 def songplays_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Text that does not convert fails a load instead of turning into null.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

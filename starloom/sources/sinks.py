@@ -19,21 +19,31 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+def write_partitioned(
+    df: DataFrame, path: str, partition_by: Sequence[str], many_folders: bool = False
+) -> DataFrame:
     """Replace a Parquet dataset partitioned into one folder per value tuple.
 
     Rows are rebalanced on the partition columns first, so each folder is
     written by few tasks (few files) while adaptive execution still splits a
-    very large partition value. Read back with the written schema: partition
-    columns keep their types and column order.
+    very large partition value. With ``many_folders`` the values are dealt out
+    to a fixed number of tasks instead: writing very many small folders takes
+    long, however few bytes they hold. Read back with the written schema:
+    partition columns keep their types and column order.
     """
     cols = list(partition_by)
-    df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    if many_folders:
+        spark = df.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
+        dealt = df.repartition(tasks, *cols)
+    else:
+        dealt = df.hint("rebalance", *cols)
+    dealt.write.mode("overwrite").partitionBy(*cols).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns)
 
 
-def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+def write_csv_quoted(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Write CSV with a header and every field quoted; quotes are doubled.
 
     Leading and trailing spaces are kept. With ``single_file`` the rows are
@@ -80,16 +90,15 @@ def write_clustered(
 ) -> DataFrame:
     """Store rows together by partition key, sorted by clustering key.
 
-    Rows are range-partitioned on (partition key, clustering key) and sorted
-    within each task, so every file holds a contiguous key range: a lookup by
-    partition key reads only the files whose Parquet statistics cover it, and
-    a partition key with very many rows still spreads over several tasks.
+    Rows are range-partitioned on the partition key and sorted by both keys
+    within each task, so all rows of a partition key lie in one file, and a
+    lookup reads only the file whose Parquet statistics cover the key.
     """
     keys = [*partition_key, *cluster_key]
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     (
-        df.repartitionByRange(n, *[F.col(k) for k in keys])
+        df.repartitionByRange(n, *[F.col(k) for k in partition_key])
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .parquet(path)

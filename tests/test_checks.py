@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.quality import Check, CheckFailed, raise_on_failure, run_checks
 from starloom.plans import checks, immigration
+from starloom.sources import tables
 from tests.conftest import assert_same_bag
 
 NAMES = ["star_quality_checks", "star_key_check", "star_not_null_check",
@@ -70,3 +71,11 @@ def test_stay_quantiles_are_within_rank_error(spark, sf001):
         for value, target in [(q[r.visa_type].median_days, 0.5 * n), (q[r.visa_type].p90_days, 0.9 * n)]:
             ranks = [i + 1 for i, x in enumerate(v) if x == value]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_plays_without_violations_are_loaded(spark, sf0001, tmp_path):
+    log, songs = tables.listen_log(spark, sf0001), tables.song_records(spark, sf0001)
+    _, clean = checks.quarantine(spark, log, str(tmp_path / "quarantine"))
+    fact, users = checks.load_clean(clean, songs, str(tmp_path))
+    assert 0 < clean.count() <= fact.count()
+    assert fact.where("start_time is null or userid is null").count() == 0 and users.where("userid is null").count() == 0

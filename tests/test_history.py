@@ -3,6 +3,7 @@
 import pytest
 
 from starloom.plans import history
+from starloom.session import configure
 from starloom.sources.sinks import read_csv_quoted, write_csv_quoted
 from tests.conftest import assert_same_bag
 
@@ -46,7 +47,7 @@ def test_quoted_csv_round_trip_keeps_commas_quotes_and_spaces(spark, tmp_path):
     # Made-up titles with the characters that break naive CSV handling.
     rows = [('say "hi", again', " lead", "trail ", ""), ("a,b", 'x""y', "plain", "z")]
     df = spark.createDataFrame(rows, ["a", "b", "c", "d"])
-    back = write_csv_quoted(df, str(tmp_path / "out"))
+    back = write_csv_quoted(df, str(tmp_path / "out"), single_file=True)
     assert sorted(map(tuple, back.collect())) == sorted(rows)
     text = "".join(p.read_text() for p in (tmp_path / "out").glob("*.csv"))
     assert text.splitlines()[0] == '"a","b","c","d"'
@@ -54,9 +55,34 @@ def test_quoted_csv_round_trip_keeps_commas_quotes_and_spaces(spark, tmp_path):
     assert read_csv_quoted(spark, str(tmp_path / "out")).columns == ["a", "b", "c", "d"]
 
 
-def test_lookup_table_is_stored_sorted_by_its_keys(spark, sf001):
-    stored = history.user_library(spark, sf001)
-    keys = [(r.sessionId, r.itemInSession) for r in stored.select("sessionId", "itemInSession").collect()]
-    assert len(keys) == len(set(keys))
-    files = stored.inputFiles()
-    assert files, "the lookup table is written to storage"
+@pytest.mark.parametrize("name", ["user_library", "session_library", "user_history"])
+def test_each_partition_key_lies_in_one_file_sorted(spark, sf001, name):
+    part, cluster = history.LAYOUT[name]
+    stored = getattr(history, name)(spark, sf001)
+    files = {}
+    for path in stored.inputFiles():
+        rows = [tuple(r) for r in spark.read.parquet(path).select(*part, *cluster).collect()]
+        assert rows == sorted(rows, key=lambda r: [(v is not None, v) for v in r])
+        for key in {r[: len(part)] for r in rows}:
+            files.setdefault(key, []).append(path)
+    assert files and all(len(paths) == 1 for paths in files.values())
+
+
+def test_extract_is_one_quoted_csv_file(spark, sf0001):
+    stored = history.history_extract(spark, sf0001)
+    assert len(stored.inputFiles()) == 1
+    assert spark.read.text(stored.inputFiles()[0]).first()[0].startswith('"artist","firstName"')
+
+
+def test_lookups_over_an_empty_extract_are_empty(spark):
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in [*history.ARRIVAL, *history.EXTRACT_COLUMNS]))
+    assert history.most_rewritten_position(empty) == (None, None)
+
+
+def test_text_that_is_no_number_fails_the_load(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    configure(spark)
+    row = ("f", "1", "A", "Ann", "F", "zero", "L", "1.5", "free", "X", "7", "s", "3")
+    extract = spark.createDataFrame([row], [*history.ARRIVAL, *history.EXTRACT_COLUMNS])
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        history.build_user_library(extract).collect()

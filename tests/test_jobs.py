@@ -1,6 +1,7 @@
 """End-to-end jobs: reports against SQL, reruns, storage layout."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starloom.operators.quality import CheckFailed
@@ -21,12 +22,12 @@ def test_upsert_rerun_keeps_dimensions_and_appends_plays(spark, sf0001, tmp_path
     songs, log = tables.song_records(spark, sf0001), tables.listen_log(spark, sf0001)
     dest = str(tmp_path / "star")
     first = {r.table_name: r.row_count for r in jobs.run_upsert(spark, songs, log, dest).collect()}
-    users_before = sorted(map(tuple, spark.read.parquet(f"{dest}/users").collect()))
+    users_before = sorted(map(tuple, jobs.stored_users(spark, dest).collect()))
     second = {r.table_name: r.row_count for r in jobs.run_upsert(spark, songs, log, dest).collect()}
     for t in ["songs", "artists", "users", "time"]:
         assert second[t] == first[t]
     assert second["songplays"] == 2 * first["songplays"]
-    assert sorted(map(tuple, spark.read.parquet(f"{dest}/users").collect())) == users_before
+    assert sorted(map(tuple, jobs.stored_users(spark, dest).collect())) == users_before
     ids = spark.read.parquet(f"{dest}/songplays").select("songplay_id")
     agg = ids.agg(F.min("songplay_id"), F.max("songplay_id"), F.count_distinct("songplay_id")).first()
     assert tuple(agg) == (1, 2 * first["songplays"], 2 * first["songplays"])
@@ -88,3 +89,17 @@ def test_table_lifecycle_lists_typed_tables(spark, sf0001):
         "song_id", "title", "artist_id", "year", "duration"]
     assert by_table["songplays"][0].row_count == 0
     assert by_table["staging_events"][0].row_count == tables.listen_log(spark, sf0001).count()
+
+
+def test_an_interrupted_write_is_not_taken_for_an_empty_table(spark, sf0001, tmp_path):
+    songs, log = tables.song_records(spark, sf0001), tables.listen_log(spark, sf0001)
+    dest = tmp_path / "star"
+    jobs.run_upsert(spark, songs, log, str(dest))
+    users = sorted(map(tuple, jobs.stored_users(spark, str(dest)).collect()))
+    # A run that died while writing users leaves a version without a success mark.
+    (dest / "users" / "version=2" / "_temporary").mkdir(parents=True)
+    assert sorted(map(tuple, jobs.stored_users(spark, str(dest)).collect())) == users
+    (dest / "broken" / "_temporary").mkdir(parents=True)
+    with pytest.raises(AnalysisException):
+        jobs.stored_table(spark, str(dest / "broken"))
+    assert jobs.stored_table(spark, str(dest / "missing")) is None
