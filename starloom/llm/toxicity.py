@@ -32,9 +32,11 @@ from starloom.llm.common import forget, held
 #: Letters of the subsequences that are counted.
 LETTERS = 4
 #: Cost of each letter that a matching subsequence spans.
-DECAY = 0.6
+DECAY = 0.65
 #: Kernel values, relative to a full match of the landmark, below which a word counts as unlike it.
 FLOOR = 0.45
+#: Those that count as a full match, so that a letter inserted into a long landmark costs little.
+FULL = 0.8
 #: The kernel is raised to this power, so that half a match counts for much less than a full one.
 POWER = 4
 #: Longer words are scored in overlapping windows of this many letters.
@@ -126,7 +128,7 @@ class Landmarks:
             w, l = np.nonzero(near)
             value = subsequence_kernel(rows[w], self.rows[l]) / self.full[l]
             keep = value >= FLOOR
-            found.append((part[w[keep]], l[keep], np.minimum(value[keep], 1.0) ** POWER))
+            found.append((part[w[keep]], l[keep], np.minimum(value[keep] / FULL, 1.0) ** POWER))
         if not found:
             return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
         return tuple(np.concatenate(x) for x in zip(*found))
