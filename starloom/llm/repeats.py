@@ -247,7 +247,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
     others = [c for c in docs.columns if c != text_col]
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(
-        F.struct(*(F.col(f"`{c}`") for c in others), F.lit(0).alias("_")).alias("rest"), text.alias("text"),
+        *(F.col(f"`{c}`").alias(f"other_{k}") for k, c in enumerate(others)), text.alias("text"),
         F.xxhash64(text).alias("t1"), F.xxhash64(F.lit(1), text).alias("t2"),
     )
 
@@ -262,7 +262,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
     new = ["kept_bytes", "n_bytes", "n_removed", "n_spans"]
     result = texts.join(repeated_ranges(texts, length), ["t1", "t2"], "left").withColumn("new", strip("text", "ranges"))
     return result.select(
-        *(F.col(f"rest.`{c}`") for c in others if c not in new),
+        *(F.col(f"other_{k}").alias(c) for k, c in enumerate(others) if c not in new),
         "new.kept_bytes", F.octet_length("text").cast("long").alias("n_bytes"), "new.n_removed", "new.n_spans",
     )
 
