@@ -33,6 +33,30 @@ def table_summary(tables_by_name: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
+def column_profile(tables_by_name: Mapping[str, DataFrame]) -> DataFrame:
+    """Row, null, empty-text and distinct counts of every column of each table.
+
+    Values are compared as text and counted before they are shuffled, so all
+    columns of all tables are profiled in one job. Empty tables keep their rows
+    in the report.
+    """
+    values, names = [], []
+    for name, df in tables_by_name.items():
+        names += [(name, c) for c in df.columns]
+        pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in df.columns]
+        values.append(df.select(F.lit(name).alias("table_name"), F.inline(F.array(*pairs))))
+    key = ["table_name", "column_name"]
+    counts = reduce(DataFrame.unionByName, values).groupBy(*key, "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy(*key).agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
+        F.sum(F.when(F.col("value") == "", F.col("n"))).alias("empty_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    spark = next(iter(tables_by_name.values())).sparkSession
+    return spark.createDataFrame(names, "table_name string, column_name string").join(found, key, "left").na.fill(0)
+
+
 OPERATIONS = {
     "=": lambda a, b: a == b,
     "!=": lambda a, b: a != b,

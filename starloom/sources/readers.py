@@ -27,10 +27,10 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 def number_rows(df: DataFrame) -> DataFrame:
     """Number the rows of each source file 1, 2, 3... in file order.
 
-    ``df`` is a fresh file scan. Rows of one file split keep their order, so
-    each split is numbered on its own and offset by the rows of the earlier
-    splits of its file: only the small table of split sizes is ordered per
-    file, and no file, however large, is numbered by a single task.
+    ``df`` is a fresh file scan. Rows of one file split have consecutive ids, so
+    a row's number is its distance from the split's first id plus the rows of
+    the earlier splits of its file. Only the small table of splits is shuffled
+    and ordered; the rows stay where they were read.
     """
     tagged = df.select(
         "*",
@@ -38,19 +38,13 @@ def number_rows(df: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    sizes = tagged.groupBy("src_file", "_split").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("src_file").orderBy("_split").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = sizes.select(
-        "src_file", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base")
-    )
-    in_split = Window.partitionBy("src_file", "_split").orderBy("_seq")
-    line = (F.col("_base") + F.row_number().over(in_split)).cast("int")
-    cols = [c for c in df.columns]
-    return tagged.join(offsets, ["src_file", "_split"]).select(
-        "src_file", line.alias("src_line"), *cols
+    splits = tagged.groupBy("src_file", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    earlier = Window.partitionBy("src_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "src_file", "_split", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_base")
     )
+    line = (F.col("_base") + F.col("_seq")).cast("int")
+    return tagged.join(offsets, ["src_file", "_split"]).select("src_file", line.alias("src_line"), *df.columns)
 
 
 def numbered_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
@@ -85,6 +79,20 @@ def stage_json_paths(
     return lines.select("src_file", "src_line", *cols)
 
 
+def read_json_paths(spark: SparkSession, root: str, json_paths: list[str], schema: T.StructType) -> DataFrame:
+    """JSON lines at any depth as typed columns: the nth path fills the nth column.
+
+    Each line is parsed once. A path that a line lacks gives null; a value that
+    does not fit its column's type fails the read.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root)
+    parsed = lines.select(F.parse_json("value").alias("v"))
+    return parsed.select(*[
+        F.variant_get("v", path, f.dataType.simpleString()).alias(f.name)
+        for path, f in zip(json_paths, schema.fields, strict=True)
+    ])
+
+
 def read_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Delimited files with a header; every column is text.
 

@@ -43,16 +43,21 @@ def write_partitioned(
     return stored.select(*df.columns)
 
 
-def write_csv_quoted(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+def write_csv_quoted(
+    df: DataFrame, path: str, single_file: bool = False, sep: str = ",", folders: Sequence[str] = ()
+) -> DataFrame:
     """Write CSV with a header and every field quoted; quotes are doubled.
 
     Leading and trailing spaces are kept. With ``single_file`` the rows are
     shuffled to one writer task after the upstream work ran in parallel;
-    without it each task writes its own part file.
+    without it each task writes its own part file. The columns in ``folders``
+    become one folder per value instead of fields.
     """
-    out = df.repartition(1) if single_file else df
+    out = df.repartition(1) if single_file else df.hint("rebalance", *folders) if folders else df
     (
         out.write.mode("overwrite")
+        .partitionBy(*folders)
+        .option("sep", sep)
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
@@ -60,16 +65,17 @@ def write_csv_quoted(df: DataFrame, path: str, single_file: bool = False) -> Dat
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return read_csv_quoted(df.sparkSession, path, df.columns)
+    return read_csv_quoted(df.sparkSession, path, df.columns, sep)
 
 
-def read_csv_quoted(spark, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_csv_quoted(spark, path: str, columns: Sequence[str] | None = None, sep: str = ",") -> DataFrame:
     """Read CSV written by ``write_csv_quoted``: every column as text.
 
     Empty fields read back as empty text, not null.
     """
     reader = (
         spark.read.option("header", True)
+        .option("sep", sep)
         .option("nullValue", "\u0000")
         .option("escape", '"')
         .option("multiLine", True)
@@ -82,6 +88,14 @@ def read_csv_quoted(spark, path: str, columns: Sequence[str] | None = None) -> D
     return reader.csv(path)
 
 
+def write_text_files(df: DataFrame, path: str, file_col: str, order_col: str, line_col: str) -> None:
+    """Write each file's lines in order as one plain-text file in a folder of its own."""
+    # A file column that may be null would make the writer sort the lines anew.
+    named = df.select(F.coalesce(file_col, F.lit("")).alias(file_col), order_col, line_col)
+    ordered = named.repartition(file_col).sortWithinPartitions(file_col, order_col)
+    ordered.select(file_col, line_col).write.mode("overwrite").partitionBy(file_col).text(path)
+
+
 def write_clustered(
     df: DataFrame,
     path: str,
