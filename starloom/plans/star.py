@@ -22,7 +22,7 @@ whose page is exactly ``NextSong``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import (
@@ -31,7 +31,7 @@ from starloom.functions import (
     from_epoch_ms,
     round_whole,
 )
-from starloom.operators.keyed import latest_per_key, pick_by_order
+from starloom.operators.keyed import pick_by_order
 from starloom.operators.sequence import with_sequence, with_unique_id
 
 ARRIVAL = ["src_file", "src_line"]
@@ -215,14 +215,18 @@ def build_songplays_warehouse(staging_events: DataFrame, staging_songs: DataFram
 
 
 def build_users_warehouse(staging_events: DataFrame) -> DataFrame:
-    """Distinct user attributes at each user's latest event on any page."""
-    latest = latest_per_key(staging_events, ["userId"], "ts")
-    return latest.select(
-        F.col("userId").alias("user_id"),
-        F.col("firstName").alias("first_name"),
-        F.col("lastName").alias("last_name"),
-        "gender", "level",
-    ).distinct()
+    """Distinct user attributes at each user's latest event on any page.
+
+    The log is reduced to the latest time of each distinct attribute row before
+    those few rows are compared per user.
+    """
+    known = staging_events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    rows = known.groupBy(
+        F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"),
+        F.col("lastName").alias("last_name"), "gender", "level",
+    ).agg(F.max("ts").alias("_at"))
+    newest = rows.withColumn("_newest", F.max("_at").over(Window.partitionBy("user_id")))
+    return newest.where(F.col("_at") == F.col("_newest")).select(*USER_COLS)
 
 
 def build_songs_distinct(staging_songs: DataFrame) -> DataFrame:
