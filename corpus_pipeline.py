@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from starloom.llm import packing, quality, queries, repeats, simhash, toxicity
 from starloom.llm.common import table, text_session, written
 
+#: Shared passages from this many bytes on are removed. In good documents, 51 words
+#: take at least 238 bytes in English, 246 in French, 252 in Spanish and 261 in German.
+PASSAGE_BYTES = 200
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
@@ -33,9 +37,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without strings of 400 bytes that occur elsewhere in what is left."""
+    """Documents without the passages of over 50 words that occur elsewhere in what is left."""
     text_session(spark)
-    found = repeats.remove_repeats(docs, length=400)
+    found = repeats.remove_repeats(docs, length=PASSAGE_BYTES)
     kept = found.withColumn("text", repeats.readable(F.col("kept_bytes")))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 

@@ -11,6 +11,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starloom.llm import packing, pieces, quality, repeats, simhash, toxicity
 from starloom.llm.components import connected_components
 
@@ -162,6 +163,16 @@ def test_repeats_equal_brute_force(spark, monkeypatch, large):
         assert got[i].n_bytes == len((texts[i] or "").encode())
 
 
+def test_pipeline_removes_shared_passages_of_51_words(spark):
+    pick = random.Random(12)
+    prose = lambda n: " ".join("".join(pick.choice("abcdefghij") for _ in range(pick.randint(2, 6))) for _ in range(n))
+    passage, own = prose(51), [(prose(80), prose(80)) for _ in range(3)]
+    assert len(passage) < 300
+    docs = frame(spark, [f"{own[0][0]} {passage} {own[0][1]}", f"{own[1][0]}\n{passage}\n{own[1][1]}", " ".join(own[2])])
+    got = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs.withColumn("n_chars", docs.n), "").collect()}
+    assert got == {0: "  ".join(own[0]), 1: "\n\n".join(own[1]), 2: " ".join(own[2])}
+
+
 # --- tokens --------------------------------------------------------------------------------------
 
 
