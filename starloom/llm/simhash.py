@@ -120,6 +120,13 @@ def near_links(distinct: DataFrame, radius: int) -> DataFrame:
     return sent.groupBy("cell", "i", "j").applyInPandas(compare, "a long, b long")
 
 
+def components(rows: DataFrame, radius: int) -> DataFrame:
+    """(fp, least, root) for every fingerprint of ``rows``: its smallest id, and what all of its component share."""
+    distinct = rows.groupBy("fp").agg(F.min("id").alias("least"))
+    roots = connected_components(near_links(distinct, radius))
+    return distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(
     docs: DataFrame, radius: int = 4, words: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -133,9 +140,7 @@ def near_duplicates(
     """
     text_session(docs.sparkSession)
     rows = written(fingerprints(docs, words, id_col, text_col), "fingerprints")
-    distinct = rows.groupBy("fp").agg(F.min("id").alias("least"))
-    roots = connected_components(near_links(distinct, radius))
-    classes = distinct.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+    classes = components(rows, radius)
     least = classes.groupBy("root").agg(F.min("least").alias("component_id"))
     found = classes.join(least, "root").select("fp", "component_id")
     return rows.join(found, "fp").select(
@@ -144,11 +149,15 @@ def near_duplicates(
 
 
 def keep_one(docs: DataFrame, radius: int = 4, words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its component, once each.
+    """One row of ``docs`` for each component, with all columns as they are.
 
-    Rows with a null id are kept only where no row of their component has an
-    id, one row for each such fingerprint. All columns stay as they are.
+    It is the row with the smallest id; a row with a null id is kept only where
+    no row of its component has one. Ids need not be unique: different texts
+    under one id, or under none, are told apart by a hash of the text.
     """
-    found = near_duplicates(docs, radius, words, id_col, text_col)
-    kept = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept")).distinct()
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates([id_col])
+    text_session(docs.sparkSession)
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    rows = written(fingerprints(docs.select(row.alias("id"), F.col(text_col).alias("text")), words, "id", "text"), "fingerprints")
+    kept = components(rows, radius).groupBy("root").agg(F.min("least").alias("one")).select(F.col("one.id").alias("_id"), F.col("one.text").alias("_text"))
+    same = docs[id_col].eqNullSafe(kept["_id"]) & (F.xxhash64(docs[text_col]) == kept["_text"])
+    return docs.join(kept, same, "left_semi").dropDuplicates([id_col, text_col])

@@ -113,6 +113,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept.columns == ["doc_id", "text", "id", "n"]
 
 
+def test_one_of_each_component_is_kept_whatever_the_ids(spark):
+    pick = random.Random(11)
+    texts = [" ".join(f"w{pick.randrange(400)}" for _ in range(60)) for _ in range(9)]
+    rows = [(None, t, 7, 7) for t in texts[:4]] + [(5, t, 7, 7) for t in texts[3:8]] + [(6, texts[8], 7, 7), (5, texts[8], 7, 7)]
+    kept = simhash.keep_one(spark.createDataFrame(rows + rows, DOCS)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted(zip(texts, [None] * 3 + [5] * 6))
+
+
 def test_near_pairs_miss_nothing_within_the_radius():
     pick = np.random.default_rng(1)
     fp = np.unique(pick.integers(0, 2**63, 50, dtype=np.int64)[:, None] ^ (1 << pick.integers(0, 63, (1, 9))))
