@@ -35,7 +35,7 @@ LETTERS = 4
 DECAY = 0.65
 #: Kernel values, relative to a full match of the landmark, below which a word counts as unlike it.
 FLOOR = 0.45
-#: Those that count as a full match, so that a letter inserted into a long landmark costs little.
+#: Those that count as a full match at most. For short landmarks it is what one inserted letter leaves of the match.
 FULL = 0.8
 #: The kernel is raised to this power, so that half a match counts for much less than a full one.
 POWER = 4
@@ -58,8 +58,8 @@ def words_of(text: str) -> list[str]:
 
 
 def letters(word: str) -> str:
-    """Lower-case letters and digits of a word, with a start mark."""
-    return "^" + NOT_LETTERS.sub("", word.lower())
+    """Lower-case letters and digits of a word, between a start and an end mark."""
+    return "^" + NOT_LETTERS.sub("", word.lower()) + "$"
 
 
 def codes(words: list[str], width: int) -> np.ndarray:
@@ -110,6 +110,10 @@ class Landmarks:
         self.masks = pair_mask(self.rows, 1)
         self.needed = np.maximum(np.bitwise_count(self.masks).astype(int) - 2, 2)
         self.full = subsequence_kernel(self.rows, self.rows)
+        # A letter that no word holds, inserted at each place in turn.
+        gapped = [[f[:k] + "\n" + f[k:] for f in self.fragments] for k in range(1, self.rows.shape[1])]
+        width = self.rows.shape[1] + 1
+        self.enough = np.min([subsequence_kernel(codes(g, width), self.rows) / self.full for g in gapped], axis=0).clip(FLOOR, FULL)
 
     def similar(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(word, landmark, value) of the pairs whose kernel value reaches the floor.
@@ -128,7 +132,7 @@ class Landmarks:
             w, l = np.nonzero(near)
             value = subsequence_kernel(rows[w], self.rows[l]) / self.full[l]
             keep = value >= FLOOR
-            found.append((part[w[keep]], l[keep], np.minimum(value[keep] / FULL, 1.0) ** POWER))
+            found.append((part[w[keep]], l[keep], np.minimum(value[keep] / self.enough[l[keep]], 1.0) ** POWER))
         if not found:
             return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
         return tuple(np.concatenate(x) for x in zip(*found))
@@ -143,7 +147,8 @@ def windows(word: str) -> Iterable[str]:
 
 
 def fragments(word: str) -> set[str]:
-    return {word[i : i + n] for n in (5, 6, 7, 8) for i in range(len(word) - n + 1)}
+    """Pieces of five to eight letters and marks; words of two letters are one piece."""
+    return {word[i : i + n] for n in (5, 6, 7, 8) for i in range(len(word) - n + 1)} | ({word} if len(word) == LETTERS else set())
 
 
 def pick_landmarks(docs: list[set[str]], labels: np.ndarray, most: int) -> list[str]:

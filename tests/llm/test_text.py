@@ -36,14 +36,14 @@ def path(name):
 # --- toxicity and quality ---------------------------------------------------------------
 
 
-def examples(n=300, seed=1):
+def examples(n=300, seed=1, insults=("blockhead", "dumbcluck", "blockheads")):
     """Made-up sentences; toxic ones hold an insult, some with a letter added."""
     pick = random.Random(seed)
     word = lambda: "".join(pick.choice(["ta", "ne", "ri", "so", "lu", "mi"]) for _ in range(pick.randint(1, 4)))
     for k in range(n):
         words = [word() for _ in range(pick.randint(3, 30))]
         if k % 3 == 0:
-            words.insert(pick.randrange(len(words)), pick.choice(["blockhead", "dumbcluck", "blockheads"]))
+            words.insert(pick.randrange(len(words)), pick.choice(insults))
         yield " ".join(words) + ".", int(k % 3 == 0)
 
 
@@ -56,6 +56,14 @@ def test_insults_are_found_in_new_texts_also_when_gapped():
     assert (scores[:3] >= 0.3).all() and (scores[3:] < 0.3).all()
 
 
+def test_short_insults_are_found_also_with_a_letter_inserted():
+    model = toxicity.train(list(examples(insults=("dunce", "churl", "oaf"))))  # mild words stand in for insults
+    gapped = [f"ta neri {w[:k]}x{w[k:]} so" for w in ("dunce", "churl") for k in range(6)]
+    assert (model.scores([*gapped, "ta oaf so"]) >= 0.3).all()
+    clean = [t for t, y in examples(seed=2) if not y]
+    assert np.mean(model.scores([*clean, "ta neri dance church loaf so"]) >= 0.3) < 0.01
+
+
 def test_toxicity_without_examples_of_both_classes_is_constant(spark):
     for known in ([], [("fine", 0)] * 5):
         assert len(set(toxicity.train(known).scores(["a", None, "b c"]))) == 1
