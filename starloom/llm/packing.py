@@ -15,9 +15,11 @@ pieces of each length and looks their places up in the plan.
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
+from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
@@ -33,11 +35,18 @@ from starloom.llm.common import held, text_session, written
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-def encoder(rank_file: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
-    """A byte-level BPE encoder from lines of base64 bytes and rank. Strings
-    that look like special tokens are ordinary text."""
+def added_tokens(rank_path: str) -> dict[str, int]:
+    """Texts that are one id each, from the tokenizer's JSON file of the same name beside the rank file."""
+    tokens = json.loads(Path(rank_path).with_suffix(".json").read_text("utf-8"))["added_tokens"]
+    if odd := [t["content"] for t in tokens if t["single_word"] or t["lstrip"] or t["rstrip"]]:
+        raise ValueError(f"added tokens that depend on the text around them are not supported: {odd}")
+    return {t["content"]: t["id"] for t in tokens}
+
+
+def encoder(rank_file: bytes, added: dict[str, int], pattern: str = PATTERN) -> tiktoken.Encoding:
+    """A byte-level BPE encoder from lines of base64 bytes and rank, and the added tokens."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
 
 
 class RoomTree:
@@ -115,16 +124,17 @@ def token_pieces(
     task and the number within task and length that later number them all."""
     with open(rank_path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    added = added_tokens(rank_path)
     end, key = np.array([end_id], "<u4").tobytes(), f"packing-{uuid4()}"
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = held(key, lambda: encoder(ranks.value)).encode_to_numpy
+        encode = held(key, lambda: encoder(ranks.value, added)).encode_to_numpy
         task = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["id"].tolist(), batch["text"]):
-                ids = encode(text or "", disallowed_special=()).astype("<u4").tobytes() + end
+                ids = encode(text or "", allowed_special="all").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 lengths = [total % capacity] * bool(total % capacity) + [capacity] * (total // capacity)
                 for piece, (start, length) in enumerate(zip(accumulate(lengths, initial=0), lengths)):
@@ -142,7 +152,8 @@ def pack(
 ) -> DataFrame:
     """One row per piece: id, piece, start, length, ids_crc32, sequence_id, offset.
 
-    Pieces of a sequence follow each other without gaps from offset 0. Null and
+    Pieces of a sequence follow each other without gaps from offset 0. Added
+    tokens that a text spells out, such as an end mark, are one id. Null and
     empty texts hold the end id alone and are packed like any other; repeated
     rows are packed each time. Other columns of the input are not used.
     """

@@ -241,7 +241,6 @@ def test_packed_pieces_hold_every_token_without_gaps(spark):
     texts = [None, *random_texts(80, 10, most=60), "word " * 200, "word " * 200]
     rows = packing.pack(frame(spark, texts), path("byte_bpe_50k.tiktoken"), 2, capacity=64).collect()
     tokenizer = Tokenizer.from_file(path("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         mine = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
