@@ -53,11 +53,15 @@ def longest_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     return found
 
 
-def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.85, turns: int = 10) -> DataFrame:
+def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """(host, trust, distrust) from seeds (host, good, bad) and links (source, target, n).
 
     ``good`` and ``bad`` are seed strengths from 0 to 1. Without any link, the
     scores are the strengths. Hosts that are only linked to start at zero.
+
+    Scores only grow from turn to turn, and what all hosts gain together shrinks
+    at least by ``damping``. Turns go on until all that is still to come, even
+    if a single host received it, is below ``tolerance``.
     """
     links = written(links.where("source <> target and source <> '' and target <> ''"), "host-links")
     if links.isEmpty():
@@ -74,13 +78,18 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.85, turns
         seeds.join(linked, "host", "full_outer").select("host", *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("good", "bad"))), "host-seeds"
     )
     scores = start.select("host", F.col("good").alias("trust"), F.col("bad").alias("distrust"))
-    for _ in range(turns):
+    before = scores.agg(F.sum("trust"), F.sum("distrust")).first()
+    rest = 1.0
+    while rest > tolerance:
         given = shares.join(scores, shares["source"] == scores["host"]).groupBy("target").agg(F.sum(F.col("out") * F.col("trust")).alias("given"))
         taken = shares.join(scores, shares["target"] == scores["host"]).groupBy("source").agg(F.sum(F.col("into") * F.col("distrust")).alias("taken"))
         step = start.join(given, F.col("host") == F.col("target"), "left").join(taken, F.col("host") == F.col("source"), "left")
-        mixed = lambda seed, passed: (1 - damping) * F.col(seed) + damping * F.coalesce(passed, F.lit(0.0))
+        mixed = lambda seed, passed: F.col(seed) + damping * F.coalesce(passed, F.lit(0.0))
         scores = written(step.select("host", mixed("good", "given").alias("trust"), mixed("bad", "taken").alias("distrust")), "host-scores")
-    return scores.select("host", (F.col("trust") / (1 - damping)).alias("trust"), (F.col("distrust") / (1 - damping)).alias("distrust"))
+        after = scores.agg(F.sum("trust"), F.sum("distrust")).first()
+        rest = max(b - a for a, b in zip(before, after)) * damping / (1 - damping)
+        before = after
+    return scores
 
 
 def judge_urls(
