@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import packing, page_text, pieces, quality, repeats, simhash, toxicity, urls, vectors
+from starloom.llm import licences, packing, page_text, phrases, pieces, quality, repeats, simhash, toxicity, urls, vectors, whitening
 from starloom.llm.common import id_remainder, labelled_sample, table
 
 #: Scores from which a document counts as toxic, and as good enough to keep.
@@ -105,3 +105,33 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.main_text(table(spark, data_dir, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every vector.
+
+    A deviation past 64 bits, possible from millions of vectors on, is null.
+    """
+    found = whitening.whiten(table(spark, data_dir, "embeddings"), most=8)
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return phrases.collocations(table(spark, data_dir, "documents"), most=5, support=100, top=2000)
+
+
+#: Phrases that name a licence, and its label.
+LICENCE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences every document names or quotes."""
+    found = licences.scan_licences(spark, F.col("text"), LICENCE_PHRASES)
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    words, named = F.col("found.places.word"), F.col("found.places.label")
+    return table(spark, data_dir, "documents").select("doc_id", found.alias("found")).select(
+        "doc_id", "found.n_words", F.size("found.places").cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"), joined(named).alias("base_labels"),
+        joined(F.concat(named, F.col("found.spans.label"))).alias("labels"), "found.score", "found.spans",
+    )
