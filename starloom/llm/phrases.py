@@ -5,7 +5,8 @@ association rules", 1996). A sample of the texts proposes phrases. One pass over
 all texts then counts exactly those and their negative border: every phrase whose
 first and last part without one word are both proposed. If a phrase of the border
 turns out to be frequent, longer ones may have been missed, so it joins the
-proposed ones and another pass counts what it adds, until nothing new is frequent.
+proposed ones and an expansion pass counts what it adds. That pass takes each phrase
+it has added as proposed too, so it reaches all sizes and leaves nothing open.
 
 The proposed phrases reach the tasks as a bitmap of hashes, whose size is bounded
 whatever the corpus. A false hit in it only makes a pass count a phrase too many.
@@ -53,12 +54,14 @@ def holds(bits: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_chunk(lang: str, texts: list[bytes], most: int, proposed: np.ndarray | None, counted: np.ndarray) -> Iterator[tuple]:
+def count_chunk(lang: str, texts: list[bytes], most: int, proposed: np.ndarray | None, counted: np.ndarray | None = None) -> Iterator[tuple]:
     """(size, phrases, hashes, whether proposed, counts) of phrases to be counted, size by size.
 
-    These are the phrases whose parts are all in ``proposed``, but not those
-    whose parts are all in ``counted`` already. Size 0 stands for all words.
+    These are the phrases whose parts are all in ``proposed``. An expansion pass
+    has the bitmap ``counted`` of the pass before: it leaves out what that one
+    counted, and takes what it counts itself as proposed. Size 0 stands for all words.
     """
+    expansion = counted is not None
     words = b".".join(texts).translate(PIECES).replace(b".", b" . ").split()
     coded = pa.array(words, pa.binary()).dictionary_encode()
     names = coded.dictionary.to_pylist()
@@ -67,10 +70,10 @@ def count_chunk(lang: str, texts: list[bytes], most: int, proposed: np.ndarray |
     key = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in names), np.uint64, len(names))
     n = np.bincount(phrase_of, minlength=len(names))
     real = np.array([w != b"." for w in names], bool)
-    first_pass = not counted.any()
-    if first_pass:
+    if not expansion:
         yield 0, [b""], np.zeros(1, np.uint64), np.ones(1, bool), n[real].sum(keepdims=True)
-    new, inside, before = real & first_pass, holds(proposed, key) & real, holds(counted, key) & real
+    new, inside = real & (not expansion), holds(proposed, key) & real
+    before = holds(counted, key) & real if expansion else None
     first = np.zeros(len(names), np.int64)
     first[phrase_of[::-1]] = np.arange(len(words))[::-1]
     for size in range(1, most + 1):
@@ -87,14 +90,17 @@ def count_chunk(lang: str, texts: list[bytes], most: int, proposed: np.ndarray |
         a, b = pairs // len(key), pairs % len(key)
         phrase_of = np.full(len(words), -1)
         phrase_of[at] = number
-        n, new = np.bincount(number, minlength=len(pairs)), ~(before[a] & before[b])
+        n, new = np.bincount(number, minlength=len(pairs)), np.ones(len(pairs), bool)
         first = np.zeros(len(pairs), np.int64)
         first[number[::-1]] = at[::-1]
         key = mixed(key[a], key[b])
-        inside, before = holds(proposed, key), holds(counted, key) & ~new
+        inside = holds(proposed, key)
+        if expansion:
+            new = ~(before[a] & before[b])
+            inside, before = inside | new, holds(counted, key) & ~new
 
 
-def phrase_counts(texts: DataFrame, most: int, proposed: np.ndarray | None, counted: np.ndarray) -> DataFrame:
+def phrase_counts(texts: DataFrame, most: int, proposed: np.ndarray | None, counted: np.ndarray | None = None) -> DataFrame:
     """Exact counts over (lang, text) rows of the phrases that ``count_chunk`` names."""
     context = texts.sparkSession.sparkContext
     bitmaps = context.broadcast((proposed, counted))
@@ -143,26 +149,21 @@ def frequent_phrases(texts: DataFrame, most: int, support: int, sampled: float =
     """(lang, size, phrase, n) of all phrases of 1 to ``most`` words that occur ``support`` times in their lang.
 
     ``texts`` has the columns lang and text, without nulls. Size 0 gives the
-    number of all words of a lang. The sample decides only how many passes are
-    needed, never what is found.
+    number of all words of a lang. The sample decides only whether a second pass
+    is needed, never what is found.
     """
     expected = support * sampled
     enough = max(2, int(expected - 2.5 * expected**0.5))  # in the sample; low, so that few frequent phrases are missed
-    nothing = np.zeros(LEAST_BITS // 8, np.uint8)
-    likely = phrase_counts(texts.sample(sampled, 7), most, None, nothing).where((F.col("n") >= enough) & F.col("size").between(1, most - 1))
+    likely = phrase_counts(texts.sample(sampled, 7), most, None).where((F.col("n") >= enough) & F.col("size").between(1, most - 1))
     likely = written(likely.select("key"), "likely-phrases")
     n_bits = min(max(1 << (BITS_EACH * likely.count()).bit_length(), LEAST_BITS), MOST_BITS)
-    proposed, counted, found = bitmap(likely, n_bits), np.zeros(n_bits // 8, np.uint8), None
-    while True:
-        more = phrase_counts(texts, most, proposed, counted).where((F.col("n") >= support) | (F.col("size") == 0))
-        more = written(more, "frequent-phrases")
-        found = more if found is None else found.union(more)
-        missed = more.where(~F.col("proposed") & (F.col("size") < most))
-        if missed.isEmpty():
-            return found.select("lang", "size", "phrase", "n")
-        # A bit always marks the bitmap as used, else the next pass would count words again.
-        counted = proposed if proposed.any() else np.append(proposed[:-1], np.uint8(128))
-        proposed = counted | bitmap(missed, n_bits)
+    proposed = bitmap(likely, n_bits)
+    found = written(phrase_counts(texts, most, proposed).where((F.col("n") >= support) | (F.col("size") == 0)), "frequent-phrases")
+    missed = found.where(~F.col("proposed") & (F.col("size") < most))
+    if not missed.isEmpty():
+        more = phrase_counts(texts, most, proposed | bitmap(missed, n_bits), proposed).where(F.col("n") >= support)
+        found = found.union(written(more, "more-frequent-phrases"))
+    return found.select("lang", "size", "phrase", "n")
 
 
 def part_of(words: Column, start: Column | int, size: Column | int) -> Column:
