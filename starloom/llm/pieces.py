@@ -122,8 +122,7 @@ class PieceCodec:
         that the word itself is encoded once, whatever follows it.
         """
         if "\n" in word and "\n" not in self.characters:
-            first, _, rest = word.partition("\n")
-            return self.encode_word(first) + array("i", [self.byte_ids[10]]).tobytes() + self.encode_word(rest)
+            return array("i", [self.byte_ids[10]]).tobytes().join(map(self.encode_word, word.split("\n")))
         end = len(word)
         while end > 1 and word[end - 2 : end] not in self.joined:
             end -= 1
@@ -194,7 +193,10 @@ class PieceCodec:
 
 
 def encode_and_decode(spark: SparkSession, model_path: str, text: Column) -> Column:
-    """A struct column of a text's ids and of the text decoded from them."""
+    """A struct column of a text's ids and of the text decoded from them.
+
+    Null and empty texts have no ids and decode to an empty text.
+    """
     with open(model_path, "rb") as f:
         model = spark.sparkContext.broadcast(f.read())
     key = f"pieces-{uuid4()}"
