@@ -153,7 +153,7 @@ def frequent_phrases(texts: DataFrame, most: int, support: int, sampled: float =
     is needed, never what is found.
     """
     expected = support * sampled
-    enough = max(2, int(expected - 2.5 * expected**0.5))  # in the sample; low, so that few frequent phrases are missed
+    enough = max(2, int(0.8 * expected))  # a little low: each word too many adds all its pairs, each one missed only a few in the second pass
     likely = phrase_counts(texts.sample(sampled, 7), most, None).where((F.col("n") >= enough) & F.col("size").between(1, most - 1))
     likely = written(likely.select("key"), "likely-phrases")
     n_bits = min(max(1 << (BITS_EACH * likely.count()).bit_length(), LEAST_BITS), MOST_BITS)

@@ -65,7 +65,8 @@ def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur elsewhere."""
     found = repeats.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"), length=400)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    digest, text = F.sha2("kept_bytes", 256).alias("kept_sha256"), repeats.readable(F.col("kept_bytes")).alias("text")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", digest, text)
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

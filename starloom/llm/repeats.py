@@ -190,7 +190,9 @@ def all_windows(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Dat
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """(t1, t2, ranges): byte ranges of each text that are covered by windows found elsewhere too."""
     found = written(samples(texts.select("t1", "t2", "text"), length), "samples")
-    again = found.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").select("gram")
+    # Grouped rows are written before a join with what they were grouped from: Spark
+    # splits a join at a hot key only if no grouping by that key is part of the same step.
+    again = written(found.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").select("gram"), "repeated-samples")
     shared = written(found.join(again, "gram"), "shared-samples")
     around = written(
         shared.groupBy("gram", "around").agg(F.sum("n").alias("n"), F.min(F.struct("t1", "t2", "at", "first", "last")).alias("one")),
@@ -207,7 +209,7 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
         places = around.join(of, "gram").select("gram", "one.*").groupBy("t1", "t2").agg(
             F.collect_list(F.struct("gram", "at", "first", "last")).alias("wanted")
         )
-        cut = texts.join(places, ["t1", "t2"]).mapInArrow(
+        cut = texts.join(written(places, "wanted-places"), ["t1", "t2"]).mapInArrow(
             lambda batches: cut_surroundings(batches, length), "t1 long, t2 long, gram long, at int, before binary, after binary"
         )
         return cut.distinct()
@@ -220,7 +222,7 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
         )
         twice = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
         ranges = ranges.union(windows.join(twice, "window").select("t1", "t2", "start", (F.col("start") + length).alias("end")))
-    return ranges.distinct().groupBy("t1", "t2").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return written(ranges.distinct().groupBy("t1", "t2").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "repeated-ranges")
 
 
 def without(data: bytes, ranges: list[tuple[int, int]]) -> tuple[bytes, int, int]:

@@ -206,6 +206,13 @@ def test_pieces_equal_the_library():
         assert own.decode(np.array(ids, int)) == library.decode(ids)
 
 
+def test_pieces_of_many_short_lines():
+    with open(path("piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    text = "\n".join(str(k % 97) for k in range(100_000)) + "\n\n"
+    assert pieces.PieceCodec(model).encode(text).tolist() == sentencepiece.SentencePieceProcessor(model_proto=model).encode(text)
+
+
 def test_null_text_has_no_pieces(spark):
     df = frame(spark, [None, "a b"]).select("doc_id", pieces.encode_and_decode(spark, path("piece_bpe_32k.model"), "text").alias("x"))
     assert {r.doc_id: (len(r.x.ids), r.x.decoded) for r in df.collect()} == {0: (0, ""), 1: (2, "a b")}
