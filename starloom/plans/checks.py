@@ -32,12 +32,15 @@ from starloom.sources.sinks import write_parquet
 from starloom.sources.tables import listen_log, song_records
 
 
-def shipped_checks(songplays: DataFrame) -> list[Check]:
-    """The two checks run after every hourly load."""
-    return [
-        Check("fact_not_empty", songplays.agg(F.count(F.lit(1))), ">", 0),
-        Check("no_null_songid", songplays.agg(F.count_if(F.col("songid").isNull())), "=", 0),
-    ]
+def fact_counts(songplays: DataFrame) -> DataFrame:
+    """What the shipped checks need to know of the fact, in one pass: rows, and rows without a song."""
+    return songplays.agg(F.count(F.lit(1)).alias("plays"), F.count_if(F.col("songid").isNull()).alias("without_song"))
+
+
+def shipped_checks(counts: DataFrame) -> list[Check]:
+    """The two checks run after every hourly load, over one or more rows of ``fact_counts``."""
+    total = lambda name: counts.agg(F.coalesce(F.sum(name), F.lit(0)))
+    return [Check("fact_not_empty", total("plays"), ">", 0), Check("no_null_songid", total("without_song"), "=", 0)]
 
 
 def check_and_report(spark: SparkSession, checks: list[Check], report_path: str) -> DataFrame:
@@ -52,9 +55,9 @@ def star_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     The run raises when a check fails; the report written before the raise
     is what this query returns.
     """
-    fact = music.songplays_hourly(spark, data_dir)
+    counts = write_parquet(fact_counts(music.songplays_hourly(spark, data_dir)), new_run_dir(spark, "fact_counts"))
     try:
-        return check_and_report(spark, shipped_checks(fact), new_run_dir(spark, "check_report"))
+        return check_and_report(spark, shipped_checks(counts), new_run_dir(spark, "check_report"))
     except CheckFailed as failed:
         return failed.report
 

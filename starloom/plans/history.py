@@ -158,40 +158,42 @@ def build_song_listeners(history: DataFrame, title: str) -> DataFrame:
     ).orderBy("userId")
 
 
+def lookup_table(spark: SparkSession, data_dir: str, name: str, stored: str | None) -> DataFrame:
+    """The lookup table stored in the folder ``stored``; without one, it is built and stored first."""
+    if stored:
+        return spark.read.parquet(f"{stored}/{name}")
+    return {"user_library": user_library, "session_library": session_library, "user_history": user_history}[name](spark, data_dir)
+
+
 def session_item(spark: SparkSession, data_dir: str, session: int | None = None,
-                 item: int | None = None) -> DataFrame:
+                 item: int | None = None, stored: str | None = None) -> DataFrame:
     """Artist, song and length at one session position (default: the most rewritten)."""
-    extract = _extract(spark, data_dir)
     if session is None or item is None:
-        session, item = most_rewritten_position(extract)
-    return build_session_item(build_user_library(extract), session, item)
+        session, item = most_rewritten_position(_extract(spark, data_dir))
+    return build_session_item(lookup_table(spark, data_dir, "user_library", stored), session, item)
 
 
 def session_playlist(spark: SparkSession, data_dir: str, user: int | None = None,
-                     session: int | None = None) -> DataFrame:
+                     session: int | None = None, stored: str | None = None) -> DataFrame:
     """One user's session in item order (default: the largest session of any user)."""
-    extract = _extract(spark, data_dir)
     if user is None or session is None:
         row = (
-            extract.groupBy(strict_int("userId").alias("u"), strict_int("sessionId").alias("s"))
+            _extract(spark, data_dir).groupBy(strict_int("userId").alias("u"), strict_int("sessionId").alias("s"))
             .agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.desc("n"), "u", "s")
             .first()
         )
         user, session = (row["u"], row["s"]) if row else (None, None)
-    return build_session_playlist(build_session_library(extract), user, session)
+    return build_session_playlist(lookup_table(spark, data_dir, "session_library", stored), user, session)
 
 
-def song_listeners(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
+def song_listeners(spark: SparkSession, data_dir: str, title: str | None = None, stored: str | None = None) -> DataFrame:
     """Listeners of one song title (default: the title with the most listeners)."""
-    extract = _extract(spark, data_dir)
+    history = lookup_table(spark, data_dir, "user_history", stored)
     if title is None:
-        row = (
-            extract.groupBy("song").agg(F.count_distinct("userId").alias("n"))
-            .orderBy(F.desc("n"), "song").first()
-        )
+        row = history.groupBy("song").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "song").first()
         title = row["song"] if row else None
-    return build_song_listeners(build_user_history(extract), title)
+    return build_song_listeners(history, title)
 
 
 # ---------------------------------------------------------------- type check

@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +36,7 @@ from starloom.sources.catalog import reset_namespace
 from starloom.sources.readers import read_conformed
 from starloom.sources.schemas import EVENT_SCHEMA, SONG_SCHEMA, UPSERT_SPECS, WAREHOUSE_SPECS
 from starloom.sources.sinks import (
+    stored_table,
     write_clustered,
     write_csv_quoted,
     write_parquet,
@@ -44,20 +44,6 @@ from starloom.sources.sinks import (
 )
 
 
-def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when that path does not exist.
-
-    Anything else that keeps the table from being read is raised: a folder left
-    by an interrupted write must not pass for an empty table.
-    """
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def users_version(spark: SparkSession, dest: str) -> int:
     """The number of the newest complete version of the stored users, 0 without any."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{dest}/users/version=*/_SUCCESS")
@@ -235,7 +221,7 @@ def run_hourly(
     configure(spark)
     p = {n: f"{dest}/{n}" for n in
          ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time",
-          "check_report"]}
+          "fact_counts", "check_report"]}
     events = write_parquet(star.build_staging_events_slice(log_raw, run_date), p["staging_events"])
     songs = write_parquet(star.build_staging_songs(songs_raw), p["staging_songs"])
     star.build_songplays_hourly(events, songs).write.mode("append").parquet(p["songplays"])
@@ -244,8 +230,9 @@ def run_hourly(
     write_parquet(star.build_artists_distinct(songs), p["artists"])
     facts = spark.read.parquet(p["songplays"])
     write_parquet(star.build_time_hourly(facts), p["time"])
+    counts = write_parquet(checks.fact_counts(facts), p["fact_counts"])
     try:
-        return checks.check_and_report(spark, checks.shipped_checks(facts), p["check_report"])
+        return checks.check_and_report(spark, checks.shipped_checks(counts), p["check_report"])
     except CheckFailed:
         if fail_on_check:
             raise

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,6 +20,20 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when that path does not exist.
+
+    Anything else that keeps the table from being read is raised: a folder left
+    by an interrupted write must not pass for an empty table.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_partitioned(
     df: DataFrame, path: str, partition_by: Sequence[str], many_folders: bool = False
 ) -> DataFrame:
@@ -106,15 +121,19 @@ def write_clustered(
 
     Rows are range-partitioned on the partition key and sorted by both keys
     within each task, so all rows of a partition key lie in one file, and a
-    lookup reads only the file whose Parquet statistics cover the key.
+    lookup reads only the file whose Parquet statistics cover the key. Bloom
+    filters on the partition key spare it the row groups whose range covers
+    the key but which do not hold it.
     """
     keys = [*partition_key, *cluster_key]
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    filters = {f"parquet.bloom.filter.enabled#{k}": "true" for k in partition_key}
     (
         df.repartitionByRange(n, *[F.col(k) for k in partition_key])
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
+        .options(**filters, **{"parquet.bloom.filter.adaptive.enabled": "true"})
         .parquet(path)
     )
     return spark.read.parquet(path).select(*df.columns)

@@ -3,9 +3,11 @@
 Every micro-batch of new log rows is typed as hourly staging, matched
 against the song records present at that moment, and appended to the fact
 as the batch's own folder (so a replayed batch replaces, never duplicates,
-its facts). After each batch the dimensions are rebuilt as the hourly job
-does and the two shipped checks are run and written; a failed check is
-recorded in the batch's report rather than stopping the stream.
+its facts). Users, time and the row counts behind the shipped checks grow
+the same way: a batch adds what it brings, compared with what earlier batches
+have stored in the small tables, so its cost follows the new rows and not
+the history. Songs and artists are those of the song records. A failed check
+is recorded in the batch's report rather than stopping the stream.
 """
 
 from __future__ import annotations
@@ -17,32 +19,34 @@ from starloom.operators.quality import run_checks
 from starloom.plans import checks, star
 from starloom.sources.readers import read_conformed
 from starloom.sources.schemas import SONG_SCHEMA
+from starloom.sources.sinks import stored_table, write_parquet
 from starloom.streaming.logs import BATCH, log_file_stream, run_available
 
 
+def stored_before(spark: SparkSession, path: str, batch_id: int, like: DataFrame) -> DataFrame:
+    """Rows that earlier batches have stored at ``path``; a batch may run again and must not see its own."""
+    found = stored_table(spark, path)
+    return like.limit(0) if found is None else found.where(F.col(BATCH) < batch_id).select(*like.columns)
+
+
 def incremental_batch(spark: SparkSession, songs_source: str, dest: str):
     """The ``foreachBatch`` function of the incremental load."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        staged = star.build_staging_events_hourly(batch)
-        staged.write.mode("overwrite").parquet(f"{dest}/staging_events/{BATCH}={batch_id}")
-        songs = star.build_staging_songs(
-            read_conformed(spark.read.parquet(songs_source), SONG_SCHEMA)
-        )
-        staged = spark.read.parquet(f"{dest}/staging_events/{BATCH}={batch_id}")
-        facts = star.build_songplays_hourly(staged, songs)
-        facts.write.mode("overwrite").parquet(f"{dest}/songplays/{BATCH}={batch_id}")
-
-        all_staged = spark.read.parquet(f"{dest}/staging_events")
-        all_facts = spark.read.parquet(f"{dest}/songplays").drop(BATCH)
-        star.build_users_hourly(all_staged).write.mode("overwrite").parquet(f"{dest}/users")
-        star.build_songs_distinct(songs).write.mode("overwrite").parquet(f"{dest}/songs")
-        star.build_artists_distinct(songs).write.mode("overwrite").parquet(f"{dest}/artists")
-        star.build_time_hourly(all_facts).write.mode("overwrite").parquet(f"{dest}/time")
-        report = run_checks(spark, checks.shipped_checks(all_facts)).withColumn(
-            BATCH, F.lit(batch_id)
-        )
-        report.write.mode("overwrite").parquet(f"{dest}/check_reports/{BATCH}={batch_id}")
+        def add(df: DataFrame, name: str) -> DataFrame:
+            return write_parquet(df, f"{dest}/{name}/{BATCH}={batch_id}")
+
+        staged = add(star.build_staging_events_hourly(batch), "staging_events")
+        songs = star.build_staging_songs(read_conformed(spark.read.parquet(songs_source), SONG_SCHEMA))
+        facts = add(star.build_songplays_hourly(staged, songs), "songplays")
+        users = star.build_users_hourly(staged)
+        add(users.subtract(stored_before(spark, f"{dest}/users", batch_id, users)), "users")
+        add(star.build_time_hourly(facts), "time")
+        write_parquet(star.build_songs_distinct(songs), f"{dest}/songs")
+        write_parquet(star.build_artists_distinct(songs), f"{dest}/artists")
+        counts = add(checks.fact_counts(facts), "fact_counts")
+        so_far = stored_before(spark, f"{dest}/fact_counts", batch_id, counts).union(counts)
+        add(run_checks(spark, checks.shipped_checks(so_far)), "check_reports")
 
     return load
 
@@ -56,6 +60,11 @@ def run_incremental(
     run_available(stream, incremental_batch(spark, songs_source, dest), checkpoint, mode="append")
 
 
+def incremental_table(spark: SparkSession, dest: str, name: str) -> DataFrame:
+    """A star table as loaded so far."""
+    return spark.read.parquet(f"{dest}/{name}").drop(BATCH)
+
+
 def incremental_fact(spark: SparkSession, dest: str) -> DataFrame:
     """The fact loaded so far."""
-    return spark.read.parquet(f"{dest}/songplays").drop(BATCH)
+    return incremental_table(spark, dest, "songplays")

@@ -86,3 +86,21 @@ def test_text_that_is_no_number_fails_the_load(spark):
     extract = spark.createDataFrame([row], [*history.ARRIVAL, *history.EXTRACT_COLUMNS])
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         history.build_user_library(extract).collect()
+
+
+def test_lookup_skips_row_groups_without_the_key(spark, tmp_path):
+    # Even ids only, so an odd one lies within the range of a row group but not in it.
+    library = spark.range(0, 400_000, 2).selectExpr("int(id) AS sessionId", "0 AS itemInSession", "'a' AS artist", "'s' AS song", "1.5D AS length")
+    stored = history.store_lookup(spark, library, "user_library", str(tmp_path / "user_library"))
+
+    def rows_read(session):
+        found = history.session_item(spark, "", session, 0, stored=str(tmp_path))
+        n = found.count()
+        plan = found._jdf.queryExecution().executedPlan()
+        found._jdf.collectToPython()
+        return n, plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert len(stored.inputFiles()) > 1
+    assert rows_read(50_001) == (0, 0)
+    n, read = rows_read(50_000)
+    assert n == 1 and 0 < read < 100_000

@@ -2,6 +2,7 @@
 
 import json
 
+from starloom.plans import star
 from starloom.sources.tables import EVENT_FIELDS
 from starloom.streaming import incremental, logs
 
@@ -79,3 +80,26 @@ def test_a_play_that_arrives_days_late_still_counts(spark, tmp_path):
     land(src / "d2", "day2", [event("d2", 1, T0 + 10), event("d2", 2, T0 + 10 * 24 * HOUR + 20)])
     logs.run_plays_per_hour(spark, f"{src}/*", out, ckpt)
     assert sorted(r.plays for r in logs.plays_per_hour_result(spark, out).collect()) == [1, 2]
+
+
+def test_incremental_tables_equal_a_full_build(spark, tmp_path):
+    schema = ("num_songs int, artist_id string, artist_latitude double, artist_longitude double, artist_location string, "
+              "artist_name string, song_id string, title string, duration double, year int")
+    spark.createDataFrame([(1, "A1", None, None, "", "a", "S1", "s", 200.4, 2000)], schema).write.parquet(str(tmp_path / "songs"))
+    src, dest, load = tmp_path / "in", str(tmp_path / "star"), None
+    rows = [[event(f"d{d}", k, T0 + 1000 * k, user=str(k % (d + 2)), song="s" if k % 2 else "t") for k in range(12)] for d in range(3)]
+    for batch, part in enumerate(rows):
+        land(src, f"day{batch}", part)
+        log = spark.read.schema(logs.LOG_FILE_SCHEMA).json(f"{src}/day{batch}.json")
+        load = load or incremental.incremental_batch(spark, str(tmp_path / "songs"), dest)
+        load(log, batch)
+        load(log, batch)  # a batch that is run again replaces what it stored
+    staged = star.build_staging_events_hourly(spark.read.schema(logs.LOG_FILE_SCHEMA).json(str(src)))
+    facts = star.build_songplays_hourly(staged, star.build_staging_songs(spark.read.parquet(str(tmp_path / "songs"))))
+    full = {"songplays": facts, "users": star.build_users_hourly(staged), "time": star.build_time_hourly(facts)}
+    for name, expected in full.items():
+        stored = incremental.incremental_table(spark, dest, name).select(*expected.columns)
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect())), name
+    report = spark.read.parquet(f"{dest}/check_reports").where("batch_id = 2")
+    assert {(r.check_name, r.actual) for r in report.collect()} == {("fact_not_empty", 36), ("no_null_songid", 18)}
+    assert spark.read.parquet(f"{dest}/users").where("batch_id = 2").count() == 1  # only the user that is new
