@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.keyed import upsert_columns
@@ -44,23 +44,47 @@ from starloom.sources.sinks import (
 )
 
 
-def users_version(spark: SparkSession, dest: str) -> int:
-    """The number of the newest complete version of the stored users, 0 without any."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{dest}/users/version=*/_SUCCESS")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found), default=0)
+#: Parts of the stored users; a run writes only those that hold users of its log.
+USER_BUCKETS = 32
 
 
-def stored_users(spark: SparkSession, dest: str) -> DataFrame | None:
-    """The newest complete version of the users table, or None without any."""
-    version = users_version(spark, dest)
-    return spark.read.parquet(f"{dest}/users/version={version}") if version else None
+def user_bucket(user_id: str = "user_id") -> Column:
+    return F.pmod(F.xxhash64(F.col(user_id).cast("long")), F.lit(USER_BUCKETS)).cast("int")
 
 
-def row_counts(paths: dict[str, str], spark: SparkSession) -> DataFrame:
-    """``(table_name, row_count)`` of stored tables, counted in one job."""
-    summary = table_summary({name: spark.read.parquet(p) for name, p in paths.items()})
-    return summary.select("table_name", "row_count")
+def stored_user_buckets(spark: SparkSession, dest: str) -> dict[int, tuple[int, str]]:
+    """The newest complete (version, folder) of each bucket of the stored users."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(f"{dest}/users")
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    listed = lambda pattern: [f.getPath() for f in files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(root, pattern)) or []]
+    number = lambda path: int(path.getName().partition("=")[2])
+    complete = {number(p.getParent()) for p in listed("version=*/_SUCCESS")}
+    found: dict[int, tuple[int, str]] = {}
+    for p in listed("version=*/bucket=*"):
+        if (version := number(p.getParent())) in complete:
+            found[number(p)] = max(found.get(number(p), (0, "")), (version, p.toString()))
+    return found
+
+
+def stored_users(spark: SparkSession, dest: str, buckets: set[int] | None = None) -> DataFrame:
+    """The stored users, or those of some buckets; empty without any."""
+    schema = UPSERT_SPECS["users"].schema
+    folders = [folder for bucket, (_, folder) in stored_user_buckets(spark, dest).items() if buckets is None or bucket in buckets]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def merge_users(spark: SparkSession, log_raw: DataFrame, dest: str) -> DataFrame:
+    """Merge a log's users into the stored ones, writing only the buckets that change.
+
+    They are written as a new version of those buckets, and earlier versions stay, so
+    an interrupted run loses none.
+    """
+    fresh = write_parquet(star.build_users_upsert(log_raw).withColumn("bucket", user_bucket()), new_run_dir(spark, "new-users"))
+    touched = {r["bucket"] for r in fresh.select("bucket").distinct().collect()}
+    version = max((v for v, _ in stored_user_buckets(spark, dest).values()), default=0) + 1
+    merged = upsert_columns(stored_users(spark, dest, touched), fresh.drop("bucket").withColumn("_order", F.lit(0)), ["user_id"], ["_order"], ["level"])
+    merged.withColumn("bucket", user_bucket()).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{dest}/users/version={version}")
+    return stored_users(spark, dest)
 
 
 # ---------------------------------------------------------------- upsert
@@ -72,8 +96,7 @@ def run_upsert(spark: SparkSession, songs_raw: DataFrame, log_raw: DataFrame, de
     Stored rows count as earlier than every new row: songs, artists and time
     keep stored keys (new keys are appended), users take the newest level, and
     fact ids continue after the stored maximum
-    (new facts are appended). Each run writes the users as a new version and
-    leaves the earlier ones, so an interrupted run loses none.
+    (new facts are appended).
     """
     configure(spark)
     songs_raw = read_conformed(songs_raw, SONG_SCHEMA)
@@ -82,8 +105,6 @@ def run_upsert(spark: SparkSession, songs_raw: DataFrame, log_raw: DataFrame, de
     stored = {}
     for name, spec in UPSERT_SPECS.items():
         if name == "users":
-            df = stored_users(spark, dest)
-            stored[name] = spark.createDataFrame([], spec.schema) if df is None else df.select(*spec.schema.names)
             continue
         df = stored_table(spark, paths[name])
         if df is None:
@@ -100,17 +121,14 @@ def run_upsert(spark: SparkSession, songs_raw: DataFrame, log_raw: DataFrame, de
     songs = spark.read.parquet(paths["songs"])
     artists = spark.read.parquet(paths["artists"])
 
-    new_users = star.build_users_upsert(log_raw).withColumn("_order", F.lit(0))
-    users = upsert_columns(stored["users"], new_users, ["user_id"], ["_order"], ["level"])
-    paths["users"] = f"{dest}/users/version={users_version(spark, dest) + 1}"
-    users.write.mode("overwrite").parquet(paths["users"])
-
+    users = merge_users(spark, log_raw, dest)
     append_new_keys("time", star.build_time_upsert(log_raw), "start_time")
 
     last_id = stored["songplays"].agg(F.max("songplay_id").alias("m")).first()["m"] or 0
     facts = star.build_songplays_upsert(log_raw, songs, artists, start=last_id + 1)
     facts.write.mode("append").parquet(paths["songplays"])
-    return row_counts({n: paths[n] for n in ["songs", "artists", "users", "time", "songplays"]}, spark)
+    loaded = {n: users if n == "users" else spark.read.parquet(paths[n]) for n in ["songs", "artists", "users", "time", "songplays"]}
+    return table_summary(loaded).select("table_name", "row_count")
 
 
 def upsert_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +190,7 @@ def run_lake(
     spark: SparkSession, songs_raw: DataFrame, log_raw: DataFrame, dest: str,
     partitions: dict[str, list[str]] | None = None,
 ) -> DataFrame:
-    """Write the five lake tables, replacing earlier output.
+    """Write the five lake tables, replacing earlier output, and report the rows written.
 
     Songs are partitioned by (year, artist_id) by default, which makes one
     folder per artist and year; pass ``partitions`` to choose coarser keys.
@@ -188,14 +206,15 @@ def run_lake(
         "time": star.build_time_lake(log_raw),
         "songplays": star.build_songplays_lake(log_raw, songs_raw),
     }
-    paths = {}
+    rows = []
     for name, df in built.items():
-        paths[name] = f"{dest}/{name}"
+        path, seen = f"{dest}/{name}", Observation(name)
         if parts[name]:
-            write_partitioned(df, paths[name], parts[name], many_folders="artist_id" in parts[name])
+            write_partitioned(df, path, parts[name], many_folders="artist_id" in parts[name], seen=seen)
         else:
-            write_parquet(df, paths[name])
-    return row_counts(paths, spark)
+            write_parquet(df, path, seen)
+        rows.append((name, int(seen.get["rows"])))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def lake_star_job(spark: SparkSession, data_dir: str) -> DataFrame:

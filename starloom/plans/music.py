@@ -195,7 +195,8 @@ def song_catalog(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFra
 
 
 def build_users_by_location(songplays: DataFrame, users: DataFrame) -> DataFrame:
-    known = songplays.join(users.select("user_id"), "user_id", "left_semi")
+    # Distinct first, so that a busy user brings few rows to the join.
+    known = songplays.select("location", "user_id").distinct().join(users.select("user_id"), "user_id", "left_semi")
     return (
         known.groupBy("location")
         .agg(F.count_distinct("user_id").alias("users"))
@@ -240,7 +241,7 @@ def build_artist_listeners(
 ) -> DataFrame:
     """Distinct users (id and names) who played the artist called ``name``."""
     ids = artists.where(F.col("name") == F.lit(name)).select("artist_id")
-    plays = songplays.select("artist_id", "user_id").join(ids, "artist_id")
+    plays = songplays.select("artist_id", "user_id").join(ids, "artist_id").select("user_id").distinct()
     return (
         plays.join(users.select("user_id", "first_name", "last_name"), "user_id")
         .select("user_id", "first_name", "last_name")

@@ -10,13 +10,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
+def counting(df: DataFrame, seen: Observation | None) -> DataFrame:
+    """``df``, whose rows are counted in ``seen`` (as ``rows``) while it is written."""
+    return df if seen is None else df.observe(seen, F.count(F.lit(1)).alias("rows"))
+
+
+def write_parquet(df: DataFrame, path: str, seen: Observation | None = None) -> DataFrame:
     """Replace the Parquet dataset at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    counting(df, seen).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -35,7 +40,7 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_partitioned(
-    df: DataFrame, path: str, partition_by: Sequence[str], many_folders: bool = False
+    df: DataFrame, path: str, partition_by: Sequence[str], many_folders: bool = False, seen: Observation | None = None
 ) -> DataFrame:
     """Replace a Parquet dataset partitioned into one folder per value tuple.
 
@@ -53,7 +58,7 @@ def write_partitioned(
         dealt = df.repartition(tasks, *cols)
     else:
         dealt = df.hint("rebalance", *cols)
-    dealt.write.mode("overwrite").partitionBy(*cols).parquet(path)
+    counting(dealt, seen).write.mode("overwrite").partitionBy(*cols).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns)
 

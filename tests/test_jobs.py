@@ -103,3 +103,18 @@ def test_an_interrupted_write_is_not_taken_for_an_empty_table(spark, sf0001, tmp
     with pytest.raises(AnalysisException):
         jobs.stored_table(spark, str(dest / "broken"))
     assert jobs.stored_table(spark, str(dest / "missing")) is None
+
+
+def test_users_are_rewritten_only_where_the_log_has_some(spark, tmp_path):
+    def log(*users):  # made-up plays: user id and level
+        rows = [("f", k, "NextSong", str(u), "A", "B", "F", level) for k, (u, level) in enumerate(users)]
+        return spark.createDataFrame(rows, "src_file string, src_line int, page string, userId string, firstName string, lastName string, gender string, level string")
+
+    dest = str(tmp_path)
+    jobs.merge_users(spark, log(*((u, "free") for u in range(200))), dest)
+    before = jobs.stored_user_buckets(spark, dest)
+    users = {r.user_id: r.level for r in jobs.merge_users(spark, log((7, "paid"), (900, "free")), dest).collect()}
+    assert users == {**{u: "free" for u in range(200)}, 7: "paid", 900: "free"}
+    changed = {b for b, at in jobs.stored_user_buckets(spark, dest).items() if before.get(b) != at}
+    ids = spark.createDataFrame([(7,), (900,)], "user_id int")
+    assert changed == {r[0] for r in ids.select(jobs.user_bucket()).collect()}
