@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return text_session(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
+class Step(NamedTuple):
+    """Rows that were written to a folder of their own and are read from there."""
+
+    rows: DataFrame
+    path: str
+
+
+def step(df: DataFrame, label: str) -> Step:
     """Write a step to the shared work folder once and read it back.
 
     Later steps read the files, so an expensive step runs once and a lost
@@ -35,7 +42,19 @@ def written(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, label)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return Step(spark.read.schema(df.schema).parquet(path), path)
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """The rows of a written step."""
+    return step(df, label).rows
+
+
+def discard(*steps: Step) -> None:
+    """Delete the files of written steps that nothing reads any more."""
+    for rows, path in steps:
+        folder = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 T = TypeVar("T")

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import written
+from starloom.llm.common import discard, step
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,18 +49,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
     edges = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = written(edges.distinct(), "links")
-    before = state(edges)
+    now = step(edges.distinct(), "links")
+    before = state(now.rows)
     while before[0]:
+        edges = now.rows
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        large = written(large, "large-star")
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = written(small.union(least.select("a", F.col("m").alias("b"))).distinct(), "small-star")
-        after = state(edges)
+        # The smallest neighbours are written before the join, which Spark can then split at the node of a large group.
+        least = step(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least-neighbours")
+        large = both.join(least.rows, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = step(large, "large-star")
+        discard(now, least)
+        least = step(large.rows.groupBy("a").agg(F.min("b").alias("m")), "least-neighbours")
+        small = large.rows.join(least.rows, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        now = step(small.union(least.rows.select("a", F.col("m").alias("b"))).distinct(), "small-star")
+        discard(large, least)
+        after = state(now.rows)
         if after == before:
             break
         before = after
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return now.rows.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -3,8 +3,9 @@
 Hosts whose pages rules allow are trusted seeds, hosts whose pages rules block
 are distrusted ones. Personalised PageRank passes trust along links, since good
 hosts rarely link to bad ones, and passes distrust against their direction,
-since who links to bad hosts is suspect. A host is blocked when its distrust
-exceeds its trust by the threshold.
+since who links to bad hosts is suspect. A host takes over distrust by the share of
+its own links that lead to bad hosts, however many others link there too. It is
+blocked when its distrust exceeds its trust by the threshold.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import text_session, written
+from starloom.llm.common import discard, step, text_session, written
 
 #: Hosts of absolute links in a page.
 LINK_HOST = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/"'?#\s<>]+)"""
@@ -59,37 +60,36 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.85, toler
     ``good`` and ``bad`` are seed strengths from 0 to 1. Without any link, the
     scores are the strengths. Hosts that are only linked to start at zero.
 
-    Scores only grow from turn to turn, and what all hosts gain together shrinks
-    at least by ``damping``. Turns go on until all that is still to come, even
-    if a single host received it, is below ``tolerance``.
+    Scores only grow from turn to turn. What all hosts gain together shrinks at least
+    by ``damping`` for trust, and so does the most that one host gains for distrust.
+    Turns go on until what is still to come for any host is below ``tolerance``.
     """
     links = written(links.where("source <> target and source <> '' and target <> ''"), "host-links")
     if links.isEmpty():
         return seeds.select("host", F.col("good").alias("trust"), F.col("bad").alias("distrust"))
-    total = lambda key: links.groupBy(key).agg(F.sum("n").alias(f"{key}_total"))
-    shares = written(
-        links.join(total("source"), "source").join(total("target"), "target").select(
-            "source", "target", (F.col("n") / F.col("source_total")).alias("out"), (F.col("n") / F.col("target_total")).alias("into")
-        ),
-        "link-shares",
-    )
+    totals = links.groupBy("source").agg(F.sum("n").alias("total"))
+    shares = written(links.join(totals, "source").select("source", "target", (F.col("n") / F.col("total")).alias("share")), "link-shares")
     linked = shares.select(F.col("source").alias("host")).union(shares.select("target")).distinct()
     start = written(
         seeds.join(linked, "host", "full_outer").select("host", *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("good", "bad"))), "host-seeds"
     )
-    scores = start.select("host", F.col("good").alias("trust"), F.col("bad").alias("distrust"))
-    before = scores.agg(F.sum("trust"), F.sum("distrust")).first()
-    rest = 1.0
+    now = step(start.select("host", F.col("good").alias("trust"), F.col("bad").alias("distrust")), "host-scores")
+    before = now.rows.agg(F.sum("trust"), F.sum("distrust")).first()
+    rest = limit = damping / (1 - damping)  # a seed's strength is 1 at most
     while rest > tolerance:
-        given = shares.join(scores, shares["source"] == scores["host"]).groupBy("target").agg(F.sum(F.col("out") * F.col("trust")).alias("given"))
-        taken = shares.join(scores, shares["target"] == scores["host"]).groupBy("source").agg(F.sum(F.col("into") * F.col("distrust")).alias("taken"))
-        step = start.join(given, F.col("host") == F.col("target"), "left").join(taken, F.col("host") == F.col("source"), "left")
+        scores = now.rows
+        given = shares.join(scores, shares["source"] == scores["host"]).groupBy("target").agg(F.sum(F.col("share") * F.col("trust")).alias("given"))
+        taken = shares.join(scores, shares["target"] == scores["host"]).groupBy("source").agg(F.sum(F.col("share") * F.col("distrust")).alias("taken"))
+        both = start.join(given, F.col("host") == F.col("target"), "left").join(taken, F.col("host") == F.col("source"), "left")
         mixed = lambda seed, passed: F.col(seed) + damping * F.coalesce(passed, F.lit(0.0))
-        scores = written(step.select("host", mixed("good", "given").alias("trust"), mixed("bad", "taken").alias("distrust")), "host-scores")
-        after = scores.agg(F.sum("trust"), F.sum("distrust")).first()
-        rest = max(b - a for a, b in zip(before, after)) * damping / (1 - damping)
-        before = after
-    return scores
+        after = step(both.select("host", mixed("good", "given").alias("trust"), mixed("bad", "taken").alias("distrust")), "host-scores")
+        discard(now)
+        now, sums = after, after.rows.agg(F.sum("trust"), F.sum("distrust")).first()
+        limit *= damping
+        trust, distrust = ((b - a) * damping / (1 - damping) for a, b in zip(before, sums))
+        rest = max(trust, min(distrust, limit))
+        before = sums
+    return now.rows
 
 
 def judge_urls(

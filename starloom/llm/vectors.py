@@ -276,7 +276,7 @@ def search(
 
 def top_products(
     table: DataFrame, is_query: Column, k: int = 5, scale: float = 256, id_col: str = "vec_id", vector_col: str = "embedding",
-    shard_rows: int = 8192, query_rows: int = 8192,
+    shard_rows: int = 8192,
 ) -> DataFrame:
     """(query_id, rank, id, score): each query's k rows with the largest inner product.
 
@@ -284,8 +284,8 @@ def top_products(
     as they stay below 2**53. Every row is a candidate for every query but
     itself; equal scores go to the smaller id. Rows with a null id and vectors
     that are null or hold a null or non-finite component take no part. Shorter
-    vectors count as ending in zeros. Each shard of candidates meets each
-    block of queries in one task.
+    vectors count as ending in zeros. Each shard of candidates goes to one task,
+    which builds its tree once; all queries then pass by, some at a time.
     """
     text_session(table.sparkSession)
     whole = F.transform(F.col(vector_col), lambda x: F.floor(x.cast("double") * scale).cast("double"))
@@ -294,27 +294,36 @@ def top_products(
         "whole-vectors",
     )
     n, asking, width = rows.agg(F.count("*"), F.sum(F.col("asks").cast("long")), F.max(F.size("vector"))).first()
-    shards, blocks, width = max(1, -(-n // shard_rows)), max(1, -(-(asking or 0) // query_rows)), width or 1
+    shards, width = max(1, -(-n // shard_rows)), width or 1
     some = rows.orderBy(F.xxhash64("id"), "id").limit(1024).toPandas()
     sample_ids, sample = some["id"].to_numpy(np.int64), matrix(some["vector"], width)
 
-    part = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    candidates = rows.select("id", "vector", part(shards).alias("shard"), every(blocks).alias("block"))
-    queries = rows.where("asks").select("id", "vector", every(shards).alias("shard"), part(blocks).alias("block"))
-
-    def answer(mine: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        columns = ["query_id", "id", "score"]
-        if not len(mine) or not len(asked):
-            return pd.DataFrame([], columns=columns)
-        q, query_ids = matrix(asked["vector"], width), asked["id"].to_numpy(np.int64)
-        known = np.full(len(q), -np.inf)
-        others = np.where(query_ids[:, None] == sample_ids, -np.inf, q @ sample.T)
-        if len(sample) > k:
-            known = np.partition(others, -k, axis=1)[:, -k]
-        tree = KdTree(matrix(mine["vector"], width))
-        return pd.DataFrame(search(tree, mine["id"].to_numpy(np.int64), q, query_ids, k, known), columns=columns)
-
-    found = candidates.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block")).applyInPandas(answer, "query_id long, id long, score long")
+    own_shard, every_shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    candidates = rows.select("id", "vector", own_shard.alias("shard"), F.lit(False).alias("asks"))
+    queries = rows.where("asks").select("id", "vector", every_shard.alias("shard"), F.lit(True).alias("asks"))
+    sent = candidates.union(queries).repartition(shards, "shard").sortWithinPartitions("shard", "asks")
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, held, tree, ids = None, [], None, None
+        for batch in batches:
+            for now, part in batch.groupby("shard", sort=False):
+                if now != shard:
+                    shard, held, tree = now, [], None
+                asks = part["asks"].to_numpy(bool)
+                if not asks.all():
+                    held.append(part[~asks])
+                if not asks.any() or not held:
+                    continue
+                if tree is None:
+                    mine = pd.concat(held, ignore_index=True)
+                    tree, ids = KdTree(matrix(mine["vector"], width)), mine["id"].to_numpy(np.int64)
+                q, query_ids = matrix(part["vector"][asks], width), part["id"].to_numpy(np.int64)[asks]
+                known = np.full(len(q), -np.inf)
+                if len(sample) > k:
+                    others = np.where(query_ids[:, None] == sample_ids, -np.inf, q @ sample.T)
+                    known = np.partition(others, -k, axis=1)[:, -k]
+                yield pd.DataFrame(search(tree, ids, q, query_ids, k, known), columns=["query_id", "id", "score"])
+
+    found = sent.mapInPandas(answer, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
