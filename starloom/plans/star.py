@@ -22,6 +22,8 @@ whose page is exactly ``NextSong``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -282,8 +284,11 @@ def build_time_lake(log: DataFrame) -> DataFrame:
     return time_rows(st, "name", ["hour", "day", "week", "weekday", "year", "month"])
 
 
-def build_songplays_lake(log: DataFrame, songs: DataFrame) -> DataFrame:
-    """Plays paired with every song record of the same artist name and title."""
+def build_songplays_lake(log: DataFrame, songs: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Plays paired with every song record of the same artist name and title.
+
+    ``details`` names further log columns to keep.
+    """
     plays = log.where(is_play())
     recs = songs.select(
         F.col("artist_name").alias("_artist"), F.col("title").alias("_title"),
@@ -300,6 +305,7 @@ def build_songplays_lake(log: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("userAgent").alias("user_agent"),
         F.year(st).alias("year"),
         F.month(st).alias("month"),
+        *details,
     )
     return with_unique_id(pairs, "songplay_id")
 

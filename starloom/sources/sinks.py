@@ -25,6 +25,12 @@ def write_parquet(df: DataFrame, path: str, seen: Observation | None = None) ->
     return df.sparkSession.read.parquet(path)
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of intermediate tables. Only for folders that the calling job made itself in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when that path does not exist.
 
