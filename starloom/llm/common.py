@@ -96,7 +96,8 @@ def labelled_sample(
 
     The rows with the smallest id hashes are taken, so the sample is the same
     in every run. Texts over ``max_chars`` characters are left out of the
-    sample, which bounds what reaches the driver. Rows with a null text, id or
+    sample, which bounds what reaches the driver. Of several texts under one id
+    the first in text order counts. Rows with a null text, id or
     label teach nothing and are skipped.
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).where(
@@ -109,5 +110,6 @@ def labelled_sample(
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).where(
         F.col("_text").isNotNull() & (F.length("_text") <= max_chars)
     )
-    rows = texts.join(F.broadcast(picked), "_id").select("_id", "_text", "_label").collect()
+    # One text for each id and label keeps the bound where ids repeat.
+    rows = texts.join(F.broadcast(picked), "_id").groupBy("_id", "_label").agg(F.min("_text").alias("_text")).collect()
     return [(r["_text"], r["_label"]) for r in sorted(rows, key=lambda r: (r["_id"], r["_text"]))]
