@@ -1,27 +1,14 @@
-"""Loads into typed tables: append or replace by position, with constraints.
+"""Loads into typed tables: append or replace by position.
 
 ``load`` inserts a query result by column position, coercing it to the
 target table's names and types (as ``INSERT INTO t SELECT ...`` does).
-``enforce`` checks a table spec's not-null columns and text limits before a
-load and fails it on the first violated rule, with counts per rule.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.sources.schemas import TableSpec
-
-
-class ConstraintViolation(Exception):
-    """A load would break a table's not-null or length rules."""
-
-    def __init__(self, table: str, counts: dict[str, int]):
-        broken = ", ".join(f"{rule}: {n}" for rule, n in counts.items() if n)
-        super().__init__(f"load into {table} breaks {broken}")
-        self.counts = counts
-
 
 def coerce_to(df: DataFrame, spark: SparkSession, table: str) -> DataFrame:
     """``df``'s columns, by position, renamed and cast to ``table``'s schema."""
@@ -37,35 +24,3 @@ def load(df: DataFrame, table: str, append: bool = True) -> None:
     """Append to (or truncate and replace) a catalog table by column position."""
     spark = df.sparkSession
     coerce_to(df, spark, table).write.insertInto(table, overwrite=not append)
-
-
-def rule_columns(spec: TableSpec) -> dict[str, Column]:
-    """One violation condition per not-null column and per text limit."""
-    rules = {f"not_null:{c}": F.col(c).isNull() for c in spec.not_null}
-    rules.update({f"max_len:{c}": F.length(c) > n for c, n in spec.max_len.items()})
-    return rules
-
-
-def enforce(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Count violations of each rule in one pass; raise if any, else return ``df``."""
-    rules = rule_columns(spec)
-    if not rules:
-        return df
-    counts = df.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(r) for r, c in rules.items()])
-    found = counts.first().asDict()
-    if any(found.values()):
-        raise ConstraintViolation(spec.name, found)
-    return df
-
-
-def hash_key(df: DataFrame, cols: list[str], time_format: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """MD5 of the columns' text concatenated without a separator; null if any is null.
-
-    Timestamp columns are written as ``time_format`` first.
-    """
-    parts = [
-        F.date_format(c, time_format) if df.schema[c].dataType.typeName() == "timestamp"
-        else F.col(c).cast("string")
-        for c in cols
-    ]
-    return F.md5(F.concat(*parts))

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.keyed import upsert_columns
+from starloom.operators.loads import load
 from starloom.operators.quality import CheckFailed, table_summary
 from starloom.plans import checks, history, immigration, star
 from starloom.session import configure, new_run_dir
@@ -150,18 +151,14 @@ def run_warehouse(
     configure(spark)
     reset_namespace(spark, namespace, location, [WAREHOUSE_SPECS[n] for n in WAREHOUSE_ORDER])
     t = {n: f"`{namespace}`.`{n}`" for n in WAREHOUSE_ORDER}
-    star.build_staging_songs(read_conformed(songs_raw, SONG_SCHEMA)).write.insertInto(
-        t["staging_songs"], overwrite=True
-    )
-    star.build_staging_events(read_conformed(log_raw, EVENT_SCHEMA)).write.insertInto(
-        t["staging_events"], overwrite=True
-    )
+    load(star.build_staging_songs(read_conformed(songs_raw, SONG_SCHEMA)), t["staging_songs"], append=False)
+    load(star.build_staging_events(read_conformed(log_raw, EVENT_SCHEMA)), t["staging_events"], append=False)
     events, songs = spark.table(t["staging_events"]), spark.table(t["staging_songs"])
-    star.build_songplays_warehouse(events, songs).write.insertInto(t["songplays"])
-    star.build_users_warehouse(events).write.insertInto(t["users"])
-    star.build_songs_distinct(songs).write.insertInto(t["songs"])
-    star.build_artists_distinct(songs).write.insertInto(t["artists"])
-    star.build_time_warehouse(spark.table(t["songplays"])).write.insertInto(t["time"])
+    load(star.build_songplays_warehouse(events, songs), t["songplays"])
+    load(star.build_users_warehouse(events), t["users"])
+    load(star.build_songs_distinct(songs), t["songs"])
+    load(star.build_artists_distinct(songs), t["artists"])
+    load(star.build_time_warehouse(spark.table(t["songplays"])), t["time"])
     summary = table_summary({n: spark.table(t[n]) for n in WAREHOUSE_ORDER})
     return summary.select("table_name", "row_count")
 

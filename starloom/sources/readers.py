@@ -70,15 +70,6 @@ def read_json_tree(spark: SparkSession, root: str, schema: T.StructType) -> Data
     return parsed.select("src_file", "src_line", "r.*")
 
 
-def stage_json_paths(
-    spark: SparkSession, root: str, json_paths: list[str], names: list[str]
-) -> DataFrame:
-    """Stage JSON by an ordered path list: the nth path fills the nth column, as text."""
-    lines = numbered_lines(spark, root, "*.json")
-    cols = [F.get_json_object("value", p).alias(n) for p, n in zip(json_paths, names, strict=True)]
-    return lines.select("src_file", "src_line", *cols)
-
-
 def read_json_paths(spark: SparkSession, root: str, json_paths: list[str], schema: T.StructType) -> DataFrame:
     """JSON lines at any depth as typed columns: the nth path fills the nth column.
 
@@ -126,10 +117,6 @@ def read_csv_numbered(spark: SparkSession, path: str, width: int, sep: str = ","
     return number_rows(raw)
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def read_conformed(df: DataFrame, schema: T.StructType, strict: bool = False) -> DataFrame:
     """Keep ``src_file`` and ``src_line`` when present and conform the rest."""
     keep = [c for c in ("src_file", "src_line") if c in df.columns]

@@ -1,13 +1,10 @@
-"""Positional loads, constraint enforcement and hash keys."""
+"""Loads by position."""
 
 import uuid
 
-import pytest
-from pyspark.sql import functions as F
-
-from starloom.operators.loads import ConstraintViolation, enforce, hash_key, load
+from starloom.operators.loads import load
 from starloom.sources.catalog import drop_namespace, reset_namespace
-from starloom.sources.schemas import UPSERT_SPECS, TableSpec
+from starloom.sources.schemas import UPSERT_SPECS
 
 
 def test_load_appends_and_replaces_by_position(spark, tmp_path):
@@ -21,23 +18,3 @@ def test_load_appends_and_replaces_by_position(spark, tmp_path):
     load(rows, f"{ns}.users", append=False)
     assert [tuple(r) for r in spark.table(f"{ns}.users").collect()] == [(7, "A", "B", "F", "free")]
     drop_namespace(spark, ns)
-
-
-def test_enforce_fails_on_null_and_long_text(spark):
-    spec = TableSpec("users", UPSERT_SPECS["users"].schema, not_null=("user_id",),
-                     max_len={"level": 4})
-    ok = spark.createDataFrame([(1, "a", "b", "F", "free")], UPSERT_SPECS["users"].schema)
-    assert enforce(ok, spec) is ok
-    bad = spark.createDataFrame([(None, "a", "b", "F", "free"), (2, "a", "b", "F", "premium")],
-                                UPSERT_SPECS["users"].schema)
-    with pytest.raises(ConstraintViolation) as err:
-        enforce(bad, spec)
-    assert err.value.counts == {"not_null:user_id": 1, "max_len:level": 1}
-
-
-def test_hash_key_matches_the_hourly_play_id(spark):
-    df = spark.createDataFrame([(139, "2018-11-01 20:57:10")], "s int, t string").select(
-        "s", F.col("t").cast("timestamp").alias("t"))
-    assert df.select(hash_key(df, ["s", "t"]).alias("h")).first().h == "7c122907c0ab33d1ffb8ba9511af6bd1"
-    nulls = spark.createDataFrame([(None, None)], "s int, t timestamp")
-    assert nulls.select(hash_key(nulls, ["s", "t"]).alias("h")).first().h is None

@@ -7,13 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.functions import calendar_parts, from_epoch_ms, round_whole, weekday
-from starloom.operators.keyed import (
-    insert_ignore,
-    latest_per_key,
-    pick_by_order,
-    upsert_columns,
-    upsert_rows,
-)
+from starloom.operators.keyed import pick_by_order, upsert_columns
 from starloom.operators.sequence import with_sequence
 from starloom.plans import star
 
@@ -31,16 +25,6 @@ def test_pick_by_order_with_a_hot_key(spark):
     assert ("k", "v499") in last
 
 
-def test_insert_ignore_keeps_stored_rows_and_is_idempotent(spark):
-    target = spark.createDataFrame([("a", "old")], "k string, v string")
-    batch = spark.createDataFrame([("a", 1, "new"), ("b", 2, "b2"), ("b", 1, "b1")],
-                                  "k string, o int, v string")
-    once = insert_ignore(target, batch, ["k"], ["o"])
-    assert rows(once, "k", "v") == [("a", "old"), ("b", "b1")]
-    twice = insert_ignore(once, batch, ["k"], ["o"])
-    assert rows(twice, "k", "v") == rows(once, "k", "v")
-
-
 def test_two_ordered_batches_equal_one(spark):
     b1 = spark.createDataFrame([("u", 1, "Ann", "free"), ("v", 2, "Bob", "free")],
                                "k string, o int, name string, level string")
@@ -51,21 +35,6 @@ def test_two_ordered_batches_equal_one(spark):
         ("u", "Ann", "paid"), ("v", "Bob", "free")]
 
 
-def test_upsert_rows_last_write_wins(spark):
-    target = spark.createDataFrame([(1, "t")], "k int, v string")
-    batch = spark.createDataFrame([(1, 5, "x"), (1, 9, "y"), (2, 1, "z")], "k int, o int, v string")
-    out = upsert_rows(target, batch, ["k"], ["o"])
-    assert rows(out, "k", "v") == [(1, "y"), (2, "z")]
-    assert rows(upsert_rows(out, batch, ["k"], ["o"]), "k", "v") == [(1, "y"), (2, "z")]
-
-
-def test_latest_per_key_keeps_ties_and_drops_nulls(spark):
-    df = spark.createDataFrame(
-        [(1, 10, "free"), (1, 10, "paid"), (1, 5, "x"), (None, 99, "n"), (2, None, "m")],
-        "k int, ts int, level string")
-    assert rows(latest_per_key(df, ["k"], "ts"), "k", "level") == [(1, "free"), (1, "paid")]
-
-
 def test_dense_sequence_equals_a_global_row_number(spark):
     # Two files, repeated copies (one large group), lines spanning many blocks.
     data = [("f1", i, f"p{i}") for i in range(1, 40)]

@@ -10,7 +10,6 @@ from starloom.sources.readers import (
     read_csv,
     read_csv_numbered,
     read_json_tree,
-    stage_json_paths,
 )
 from starloom.sources.schemas import SONG_SCHEMA
 from starloom.sources.sinks import write_partitioned
@@ -36,12 +35,6 @@ def test_json_tree_reads_every_file_at_any_depth_with_line_numbers(spark, tmp_pa
     assert sorted(r.song_id for r in first) == ["S1", "S3"]
 
 
-def test_json_paths_fill_columns_in_order(spark, tmp_path):
-    (tmp_path / "log.json").write_text(json.dumps({"a": {"b": 1}, "c": "x"}) + "\n")
-    df = stage_json_paths(spark, str(tmp_path), ["$.c", "$.a.b", "$['a']['b']"], ["one", "two", "three"])
-    assert [tuple(r)[2:] for r in df.collect()] == [("x", "1", "1")]
-
-
 def test_numbered_lines_of_a_code_list_file(spark, tmp_path):
     (tmp_path / "labels.sas").write_text("line one\n  value x\n\n'A' = 'B'\n")
     got = [(r.src_line, r.value) for r in numbered_lines(spark, str(tmp_path)).orderBy("src_line").collect()]

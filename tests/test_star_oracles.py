@@ -7,7 +7,7 @@ and repeated keys.
 import pytest
 
 from starloom.plans import music
-from tests.conftest import assert_same_bag
+from tests.conftest import assert_same_bag, duck, norm_rows
 
 NAMES = [
     "songs_upsert", "artists_upsert", "users_upsert", "time_upsert", "songplays_upsert",
@@ -37,3 +37,32 @@ def _registration_as_number(cols, row):
     row = list(row)
     row[i] = None if row[i] is None else float(row[i])
     return tuple(row)
+
+
+PAIRS = "FROM listen_log l JOIN song_records s ON l.artist = s.artist_name AND l.song = s.title WHERE l.page = 'NextSong'"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_facts_with_free_ids_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    expected = {
+        "songplays_warehouse": f"""
+            SELECT epoch_ms(ts), CAST(nullif(userId, '') AS INTEGER), level, song_id, artist_id, sessionId, location, userAgent {PAIRS}""",
+        "songplays_lake": f"""
+            SELECT epoch_ms(ts // 1000 * 1000) AS t, userId, level, song_id, artist_id, sessionId, location, userAgent, year(t), month(t) {PAIRS}""",
+    }
+    for name, sql in expected.items():
+        fact = getattr(music, name)(spark, data_dir).toPandas()
+        assert fact["songplay_id"].notna().all() and fact["songplay_id"].is_unique
+        rows = getattr(music, name)(spark, data_dir).drop("songplay_id").collect()
+        assert norm_rows(rows) == norm_rows(duck(data_dir).execute(sql).fetchall()), name
+
+
+def test_the_catalog_sample_holds_songs_with_their_artists(spark, sf001):
+    songs = {r.song_id: r for r in music.songs_upsert(spark, sf001).collect()}
+    artists = {r.artist_id: r for r in music.artists_upsert(spark, sf001).collect()}
+    sample = music.song_catalog(spark, sf001).collect()
+    assert len({r.song_id for r in sample}) == 10
+    for r in sample:
+        s, a = songs[r.song_id], artists[r.artist_id]
+        assert tuple(r) == (s.song_id, s.title, s.artist_id, s.year, s.duration, a.name, a.location)
