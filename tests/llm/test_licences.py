@@ -46,6 +46,11 @@ def test_every_place_of_a_phrase(spark):
         assert row.score == 1.0 if places else row.score < 1
 
 
+def test_phrases_within_longer_strings_of_a_template():
+    automaton = LicenceAutomaton({"x": "see the cc by terms or the cc by", "y": "by the cc by"}, {"cc by": "cc-by", "by": "by"})
+    assert sorted(automaton.scan("See the CC BY terms, by the cc by")[1]) == [(2, "cc-by"), (3, "by"), (5, "by"), (7, "cc-by"), (8, "by")]
+
+
 def test_changed_notices_are_found_with_their_span():
     automaton = LicenceAutomaton(shipped_templates(), PHRASES)
     before = "these are the words of a page about free software and the copy of a work " * 3
