@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.similarity import join_alike, likeness
+from starloom.operators.similarity import join_alike, likeness, pieces
 from starloom.plans import matching
 from tests.conftest import assert_same_bag
 
@@ -31,3 +31,18 @@ def test_join_finds_the_pairs_that_comparing_all_finds(spark, least):
 def test_likeness_ignores_case_and_spaces(spark):
     row = spark.range(1).select(likeness(F.lit("Kalo"), F.lit("KALO ")), likeness(F.lit("Kalo"), F.lit("Kallo")), likeness(F.lit(""), F.lit(" ")))
     assert tuple(row.first()) == (1.0, 0.5, 0.0)
+
+
+def test_only_names_without_the_same_pieces_are_searched(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(matching, "join_alike", lambda left, *rest, **named: searched.append(left.count()) or join_alike(left, *rest, **named))
+    log = spark.createDataFrame([("NextSong", "KALO  sun ", "the ab"), ("NextSong", "Kalo sums", "The AB")], "page string, song string, artist string")
+    songs = spark.createDataFrame([("Kalo sun", "The Ab"), ("kalo sun", "The ab")], "title string, artist_name string")
+    found = matching.build_near_misses(log, songs).select("song", "title", "likeness").collect()
+    assert sorted(map(tuple, found)) == [(s, t, n) for s, n in (("KALO  sun ", 1.0), ("Kalo sums", 6 / 11)) for t in ("Kalo sun", "kalo sun")]
+    assert searched[0] == 1
+
+
+def test_pieces_count_characters_beyond_the_basic_plane_once(spark):
+    row = spark.range(1).select(pieces(F.lit("a\U0001F3B5\nb")).alias("p")).first()
+    assert row.p == [" a\U0001F3B5", "a\U0001F3B5\n", "\U0001F3B5\nb", "\nb "]
