@@ -25,7 +25,7 @@ from starloom.session import new_run_dir
 from starloom.sources import tables
 from starloom.sources.readers import numbered_lines, read_csv, read_json, read_json_paths
 from starloom.sources.schemas import EVENT_SCHEMA, SONG_SCHEMA
-from starloom.sources.sinks import write_csv_quoted, write_parquet, write_text_files
+from starloom.sources.sinks import write_csv_quoted, write_json_lines, write_parquet, write_text_files
 
 #: Where each event field lies in a log line, in the order of the staging columns.
 EVENT_PATHS = [f"$.{f.name}" for f in EVENT_SCHEMA.fields]
@@ -55,8 +55,8 @@ def json_files_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row, null and distinct counts of every column staged and loaded from JSON files."""
     dest = new_run_dir(spark, "json_star")
     songs, log = tables.song_records(spark, data_dir), tables.listen_log(spark, data_dir)
-    songs.select(*SONG_SCHEMA.names).write.json(f"{dest}/files/song_data")
-    log.select(*EVENT_SCHEMA.names).write.json(f"{dest}/files/log_data")
+    write_json_lines(songs.select(*SONG_SCHEMA.names), f"{dest}/files/song_data")
+    write_json_lines(log.select(*EVENT_SCHEMA.names), f"{dest}/files/log_data")
     loaded = stage_json(spark, f"{dest}/files/song_data", f"{dest}/files/log_data", dest)
     return column_profile(loaded).drop("empty_count")
 

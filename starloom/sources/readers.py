@@ -16,9 +16,13 @@ from pyspark.sql import types as T
 from starloom.sources.schemas import conform
 
 
+#: Names of JSON files, plain or compressed.
+JSON_FILES = "*.{json,json.gz}"
+
+
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """JSON lines under ``path`` (a file, folder or glob); inferred without a schema."""
-    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
+    reader = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", JSON_FILES)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
@@ -76,7 +80,7 @@ def read_json_paths(spark: SparkSession, root: str, json_paths: list[str], schem
     Each line is parsed once. A path that a line lacks gives null; a value that
     does not fit its column's type fails the read.
     """
-    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(root)
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", JSON_FILES).text(root)
     parsed = lines.select(F.parse_json("value").alias("v"))
     return parsed.select(*[
         F.variant_get("v", path, f.dataType.simpleString()).alias(f.name)

@@ -114,6 +114,11 @@ def read_csv_quoted(spark, path: str, columns: Sequence[str] | None = None, sep:
     return reader.csv(path)
 
 
+def write_json_lines(df: DataFrame, path: str, most: int = 500_000) -> None:
+    """Write compressed JSON lines, at most ``most`` in a file, since each compressed file is read by one task."""
+    df.write.option("compression", "gzip").option("maxRecordsPerFile", most).json(path)
+
+
 def write_text_files(df: DataFrame, path: str, file_col: str, order_col: str, line_col: str) -> None:
     """Write each file's lines in order as one plain-text file in a folder of its own."""
     # A file column that may be null would make the writer sort the lines anew.

@@ -3,6 +3,8 @@
 import json
 
 from starloom.plans import star
+from starloom.sources.readers import read_json
+from starloom.sources.sinks import write_json_lines
 from starloom.sources.tables import EVENT_FIELDS
 from starloom.streaming import incremental, logs
 
@@ -69,6 +71,7 @@ def test_incremental_fact_loads_each_row_once(spark, tmp_path):
     fact = incremental.incremental_fact(spark, dest).collect()
     assert sorted(r.songid or "-" for r in fact) == ["-", "S1", "S1"]
     assert spark.read.parquet(f"{dest}/time").count() == 3
+    assert spark.read.parquet(f"{dest}/songs").count() == spark.read.parquet(f"{dest}/artists").count() == 1
     reports = spark.read.parquet(f"{dest}/check_reports").where("check_name = 'no_null_songid'")
     assert {r.passed for r in reports.collect()} == {False}
 
@@ -103,3 +106,9 @@ def test_incremental_tables_equal_a_full_build(spark, tmp_path):
     report = spark.read.parquet(f"{dest}/check_reports").where("batch_id = 2")
     assert {(r.check_name, r.actual) for r in report.collect()} == {("fact_not_empty", 36), ("no_null_songid", 18)}
     assert spark.read.parquet(f"{dest}/users").where("batch_id = 2").count() == 1  # only the user that is new
+
+
+def test_json_lines_are_compressed_and_split(spark, tmp_path):
+    write_json_lines(spark.range(10, numPartitions=1), str(tmp_path / "lines"), most=4)
+    assert len(list((tmp_path / "lines").glob("*.json.gz"))) == 3
+    assert sorted(r.id for r in read_json(spark, str(tmp_path)).collect()) == list(range(10))
