@@ -29,6 +29,11 @@ def stored_before(spark: SparkSession, path: str, batch_id: int, like: DataFrame
     return like.limit(0) if found is None else found.where(F.col(BATCH) < batch_id).select(*like.columns)
 
 
+def staged_songs(spark: SparkSession, songs_source: str) -> DataFrame:
+    """The song records present now, as staged."""
+    return star.build_staging_songs(read_conformed(spark.read.parquet(songs_source), SONG_SCHEMA))
+
+
 def incremental_batch(spark: SparkSession, songs_source: str, dest: str):
     """The ``foreachBatch`` function of the incremental load."""
 
@@ -37,13 +42,10 @@ def incremental_batch(spark: SparkSession, songs_source: str, dest: str):
             return write_parquet(df, f"{dest}/{name}/{BATCH}={batch_id}")
 
         staged = add(star.build_staging_events_hourly(batch), "staging_events")
-        songs = star.build_staging_songs(read_conformed(spark.read.parquet(songs_source), SONG_SCHEMA))
-        facts = add(star.build_songplays_hourly(staged, songs), "songplays")
+        facts = add(star.build_songplays_hourly(staged, staged_songs(spark, songs_source)), "songplays")
         users = star.build_users_hourly(staged)
         add(users.subtract(stored_before(spark, f"{dest}/users", batch_id, users)), "users")
         add(star.build_time_hourly(facts), "time")
-        write_parquet(star.build_songs_distinct(songs), f"{dest}/songs")
-        write_parquet(star.build_artists_distinct(songs), f"{dest}/artists")
         counts = add(checks.fact_counts(facts), "fact_counts")
         so_far = stored_before(spark, f"{dest}/fact_counts", batch_id, counts).union(counts)
         add(run_checks(spark, checks.shipped_checks(so_far)), "check_reports")
@@ -55,9 +57,16 @@ def run_incremental(
     spark: SparkSession, log_source: str, songs_source: str, dest: str, checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Load every log file available now into the fact, then stop."""
+    """Load every log file available now into the fact, then stop.
+
+    The song and artist tables follow from the song records alone, so they are
+    written once, after all batches.
+    """
     stream = log_file_stream(spark, log_source, max_files_per_trigger)
     run_available(stream, incremental_batch(spark, songs_source, dest), checkpoint, mode="append")
+    songs = staged_songs(spark, songs_source)
+    write_parquet(star.build_songs_distinct(songs), f"{dest}/songs")
+    write_parquet(star.build_artists_distinct(songs), f"{dest}/artists")
 
 
 def incremental_table(spark: SparkSession, dest: str, name: str) -> DataFrame:
