@@ -97,10 +97,11 @@ def store_listening(log: DataFrame, songs: DataFrame, dest: str) -> dict[str, Da
 def replace_parts(rows: DataFrame, path: str, parts: list[int], scratch: str) -> None:
     """Let ``rows`` take the place of all that some parts of a stored table hold.
 
-    The rows are written to ``scratch`` first, as they may come from the same table.
+    The rows are written to ``scratch`` first, as they may come from the same table. They are not dealt
+    out by part: rows that come from a stored table lie together already.
     """
     staged = write_parquet(rows, scratch)
-    staged.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
     kept = {r["part"] for r in staged.select("part").distinct().collect()}
     for part in set(parts) - kept:  # a part without rows is not among those just replaced
         staged.drop("part").limit(0).write.mode("overwrite").parquet(f"{path}/part={part}")
@@ -140,8 +141,8 @@ def erase_cancelled(tables: dict[str, DataFrame], dest: str) -> DataFrame:
         months = [r["part"] for r in lost.select("part").distinct().collect()]
         times = stored("time").where(F.col("part").isin(months)).join(lost.select("start_time"), "start_time", "left_anti")
         users = star.build_users_lake(remaining("events", "userId")).withColumn("part", by_user("user_id"))
-        replace_parts(times.select(*tables["time"].columns), f"{dest}/time", months, f"{scratch}/time")
-        replace_parts(users, f"{dest}/users", parts, f"{scratch}/users")
+        replace_parts(times.select(*tables["time"].columns).hint("rebalance", "part"), f"{dest}/time", months, f"{scratch}/time")
+        replace_parts(users.hint("rebalance", "part"), f"{dest}/users", parts, f"{scratch}/users")
         replace_parts(remaining("songplays", "user_id"), f"{dest}/songplays", parts, f"{scratch}/songplays")
         replace_parts(remaining("events", "userId"), f"{dest}/events", parts, f"{scratch}/events")
     discard(spark, scratch)
