@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import new_run_dir
+
 
 def counting(df: DataFrame, seen: Observation | None) -> DataFrame:
     """``df``, whose rows are counted in ``seen`` (as ``rows``) while it is written."""
@@ -74,12 +76,21 @@ def write_csv_quoted(
 ) -> DataFrame:
     """Write CSV with a header and every field quoted; quotes are doubled.
 
-    Leading and trailing spaces are kept. With ``single_file`` the rows are
-    shuffled to one writer task after the upstream work ran in parallel;
-    without it each task writes its own part file. The columns in ``folders``
-    become one folder per value instead of fields.
+    Leading and trailing spaces are kept. With ``single_file`` the rows are first
+    stored by parallel tasks as Parquet, which is far smaller than shuffled rows,
+    so that the one writer task has little to read; without it each task writes
+    its own part file. The columns in ``folders`` become one folder per value
+    instead of fields. Files without a line break inside a field are read back
+    in parallel.
     """
-    out = df.repartition(1) if single_file else df.hint("rebalance", *folders) if folders else df
+    spark, breaks = df.sparkSession, Observation()
+    broken = F.concat_ws("", *(F.col(c).cast("string") for c in df.columns)).rlike("[\r\n]")
+    out = df.observe(breaks, F.count_if(broken).alias("rows"))
+    staged = new_run_dir(spark, "csv-rows") if single_file else None
+    if staged:
+        out = write_parquet(out, staged).coalesce(1)
+    elif folders:
+        out = out.hint("rebalance", *folders)
     (
         out.write.mode("overwrite")
         .partitionBy(*folders)
@@ -91,20 +102,23 @@ def write_csv_quoted(
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return read_csv_quoted(df.sparkSession, path, df.columns, sep)
+    if staged:
+        discard(spark, staged)
+    return read_csv_quoted(spark, path, df.columns, sep, line_breaks=bool(breaks.get.get("rows")))
 
 
-def read_csv_quoted(spark, path: str, columns: Sequence[str] | None = None, sep: str = ",") -> DataFrame:
+def read_csv_quoted(spark, path: str, columns: Sequence[str] | None = None, sep: str = ",", line_breaks: bool = True) -> DataFrame:
     """Read CSV written by ``write_csv_quoted``: every column as text.
 
-    Empty fields read back as empty text, not null.
+    Empty fields read back as empty text, not null. Where fields may hold
+    ``line_breaks``, one task reads a whole file; else large files are split.
     """
     reader = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("nullValue", "\u0000")
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

@@ -1,6 +1,7 @@
 """Listening-history lookup tables: oracles, last-write-wins and storage layout."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.plans import history
 from starloom.session import configure
@@ -55,6 +56,22 @@ def test_quoted_csv_round_trip_keeps_commas_quotes_and_spaces(spark, tmp_path):
     assert read_csv_quoted(spark, str(tmp_path / "out")).columns == ["a", "b", "c", "d"]
 
 
+def test_large_quoted_csv_is_read_in_parts_unless_fields_hold_line_breaks(spark, tmp_path):
+    # Made-up titles; one of them holds a line break.
+    whole = spark.range(20_000).select(F.concat(F.lit('a "title", '), "id").alias("a"), F.lit("").alias("b"))
+    broken = whole.union(spark.createDataFrame([("two\nlines", "x")], "a string, b string"))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        for name, df in {"whole": whole, "broken": broken, "empty": whole.limit(0)}.items():
+            back = write_csv_quoted(df, str(tmp_path / name), single_file=True)
+            assert len(list((tmp_path / name).glob("*.csv"))) == 1
+            assert sorted(back.collect()) == sorted(df.collect())
+            assert (back.rdd.getNumPartitions() > 1) == (name == "whole")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
 @pytest.mark.parametrize("name", ["user_library", "session_library", "user_history"])
 def test_each_partition_key_lies_in_one_file_sorted(spark, sf001, name):
     part, cluster = history.LAYOUT[name]
