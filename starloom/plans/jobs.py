@@ -280,22 +280,16 @@ def run_history(spark: SparkSession, events_raw: DataFrame, dest: str) -> DataFr
     """Quoted extract file plus three keyed lookup tables; strict conversions."""
     configure(spark)
     extract = history.build_extract(events_raw, keep_arrival=True)
-    out = {"extract": f"{dest}/extract"}
-    write_csv_quoted(extract.drop("src_file", "src_line"), out["extract"], single_file=True)
+    stored = {"extract": write_csv_quoted(extract.drop("src_file", "src_line"), f"{dest}/extract", single_file=True)}
     builders = {
         "user_library": history.build_user_library,
         "session_library": history.build_session_library,
         "user_history": history.build_user_history,
     }
-    stored = {}
     for name, build in builders.items():
         pk, ck = history.LAYOUT[name]
-        out[name] = f"{dest}/{name}"
-        stored[name] = write_clustered(build(extract), out[name], pk, ck)
-    from starloom.sources.sinks import read_csv_quoted
-
-    summary = table_summary({"extract": read_csv_quoted(spark, out["extract"]), **stored})
-    return summary.select("table_name", "row_count")
+        stored[name] = write_clustered(build(extract), f"{dest}/{name}", pk, ck)
+    return table_summary(stored).select("table_name", "row_count")
 
 
 def history_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
