@@ -109,12 +109,15 @@ def plays_per_hour_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def daily_listener_updates(stream: DataFrame) -> DataFrame:
-    """Distinct plays per (day, user); a redelivered event counts once."""
+    """Distinct plays per (day, user); a redelivered event counts once.
+
+    Events are told apart by the SHA-256 of all their fields, so that the shuffle and
+    the state hold 32 bytes for each event, not the event.
+    """
+    event = F.unhex(F.sha2(F.to_json(F.struct(*EVENT_FIELDS)), 256)).alias("_event")
     logged_in = plays(stream).where(F.col("userId") != "")
-    distinct_events = logged_in.dropDuplicates(EVENT_FIELDS)
-    return distinct_events.groupBy(
-        F.to_date(from_epoch_ms("ts")).alias("play_date"), "userId"
-    ).agg(F.count(F.lit(1)).alias("plays"))
+    seen = logged_in.select(F.to_date(from_epoch_ms("ts")).alias("play_date"), "userId", event).dropDuplicates(["_event"])
+    return seen.groupBy("play_date", "userId").agg(F.count(F.lit(1)).alias("plays"))
 
 
 def run_daily_listeners(

@@ -54,6 +54,15 @@ def test_daily_listeners_ignore_redelivered_events(spark, tmp_path):
     assert [(r.listeners, r.plays) for r in rows] == [(2, 3)]
 
 
+def test_events_are_told_apart_without_shuffling_their_fields(spark):
+    rows = [event("d1", 1, T0), event("d2", 5, T0) | {"itemInSession": 1}, event("d1", 2, T0), event("d1", 1, T0) | {"location": None}]
+    counts = logs.daily_listener_updates(spark.createDataFrame(rows, logs.LOG_FILE_SCHEMA))
+    assert [r.plays for r in counts.collect()] == [3]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("userAgent" in line for line in exchanges)
+
+
 def test_incremental_fact_loads_each_row_once(spark, tmp_path):
     src, dest, ckpt = tmp_path / "in", str(tmp_path / "star"), str(tmp_path / "ckpt")
     songs = spark.createDataFrame(
