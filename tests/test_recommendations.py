@@ -53,3 +53,15 @@ def test_unknown_songs_and_no_plays(spark, tmp_path):
     rows = recommendations.build_song_recommendations(log_of(spark, sessions), str(tmp_path / "few")).collect()
     assert [(r.user_id, r.song) for r in rows] == [("b", "y")]
     assert recommendations.build_song_recommendations(log_of(spark, sessions).limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_busy_users_are_scored_like_others_and_pairs_stay_in_arrays(spark, tmp_path):
+    sessions = [(f"u{u}", [f"song {(u * 3 + k) % 17}" for k in range(4 + u)]) for u in range(8)]
+    log = log_of(spark, sessions)
+    found = {busy: recommendations.build_song_recommendations(log, str(tmp_path / str(busy)), top=99, busy=busy) for busy in (0, 7, 100)}
+    for rows in found.values():
+        assert {(r.user_id, r.song): round(r.score, 5) for r in rows.collect()} == brute_force(sessions)
+    heard = spark.createDataFrame([("u", 1)], "userId string, track int")
+    followers = spark.createDataFrame([(1, [2, 3], [0.5, 1.0])], "track int, next array<int>, share array<double>")
+    plan = recommendations.score_songs(heard, followers, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(userId" in plan and not any("hashpartitioning(userId" in x and ", track" in x for x in plan.splitlines())
