@@ -343,10 +343,16 @@ def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct event (all 18 fields, nulls equal), at first arrival."""
+    """One row per distinct event (all 18 fields, nulls equal), at first arrival.
+
+    Events are dealt out before they are grouped: few repeat, so grouping them where they
+    are read would only sort large parts of the log in memory. Fields of type double are
+    left out there, since Spark compares them in another form when it groups.
+    """
     from starloom.sources.tables import EVENT_FIELDS
 
     log = listen_log(spark, data_dir)
+    log = log.repartition(*(c for c in EVENT_FIELDS if log.schema[c].dataType.typeName() not in ("double", "float")))
     first = log.groupBy(*EVENT_FIELDS).agg(F.min(F.struct(*star.ARRIVAL)).alias("a"))
     return first.select("a.src_file", "a.src_line", *EVENT_FIELDS)
 

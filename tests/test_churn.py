@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import churn, star
+from starloom.plans import music, churn, star
 from starloom.sources.tables import listen_log, song_records
 from tests.conftest import assert_same_bag, norm_rows
 
@@ -61,3 +61,9 @@ def test_nothing_to_erase(spark, odd, tmp_path):
     tables = churn.store_listening(log, song_records(spark, odd), str(tmp_path))
     assert {tuple(r)[1:] for r in churn.erase_cancelled(tables, str(tmp_path)).collect()} == {(0, 0)}
     assert churn.build_churn_features(log, log, str(tmp_path / "scratch")).count() == 0
+
+
+def test_events_are_dealt_out_before_they_are_grouped(spark, sf0001):
+    plan = music.events_deduplicated(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1
+    assert "Aggregate" not in plan[plan.index("hashpartitioning"):]
