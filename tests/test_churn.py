@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import music, churn, star
+from starloom.plans import churn, music, star
 from starloom.sources.tables import listen_log, song_records
 from tests.conftest import assert_same_bag, norm_rows
 
