@@ -34,9 +34,11 @@ from starloom.plans import checks, history, immigration, star
 from starloom.session import configure, new_run_dir
 from starloom.sources import tables
 from starloom.sources.catalog import reset_namespace
+from starloom.sources.folders import write_many_folders
 from starloom.sources.readers import read_conformed
 from starloom.sources.schemas import EVENT_SCHEMA, SONG_SCHEMA, UPSERT_SPECS, WAREHOUSE_SPECS
 from starloom.sources.sinks import (
+    counting,
     stored_table,
     write_clustered,
     write_csv_quoted,
@@ -206,8 +208,10 @@ def run_lake(
     rows = []
     for name, df in built.items():
         path, seen = f"{dest}/{name}", Observation(name)
-        if parts[name]:
-            write_partitioned(df, path, parts[name], many_folders="artist_id" in parts[name], seen=seen)
+        if "artist_id" in parts[name]:
+            write_many_folders(counting(df, seen), path, parts[name])
+        elif parts[name]:
+            write_partitioned(df, path, parts[name], seen)
         else:
             write_parquet(df, path, seen)
         rows.append((name, int(seen.get["rows"])))

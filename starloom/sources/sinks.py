@@ -47,26 +47,17 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_partitioned(
-    df: DataFrame, path: str, partition_by: Sequence[str], many_folders: bool = False, seen: Observation | None = None
-) -> DataFrame:
+def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], seen: Observation | None = None) -> DataFrame:
     """Replace a Parquet dataset partitioned into one folder per value tuple.
 
     Rows are rebalanced on the partition columns first, so each folder is
     written by few tasks (few files) while adaptive execution still splits a
-    very large partition value. With ``many_folders`` the values are dealt out
-    to a fixed number of tasks instead: writing very many small folders takes
-    long, however few bytes they hold. Read back with the written schema:
-    partition columns keep their types and column order.
+    very large partition value. Read back with the written schema: partition
+    columns keep their types and column order. For very many small folders, see
+    ``write_many_folders``.
     """
     cols = list(partition_by)
-    if many_folders:
-        spark = df.sparkSession
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), spark.sparkContext.defaultParallelism)
-        dealt = df.repartition(tasks, *cols)
-    else:
-        dealt = df.hint("rebalance", *cols)
-    counting(dealt, seen).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    counting(df.hint("rebalance", *cols), seen).write.mode("overwrite").partitionBy(*cols).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns)
 

@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from starloom.plans import star
+from starloom.sources.folders import write_many_folders
 from starloom.sources.readers import (
     numbered_lines,
     read_csv,
@@ -83,3 +84,23 @@ def test_line_numbers_stay_exact_when_a_file_spans_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == [(i, f"line {i}") for i in range(1, 301)]
+
+
+def test_many_folders_are_laid_out_as_spark_does(spark, tmp_path):
+    odd = ["a b", "x/y=z%'*:#?", "{[^]\\\"", "é-ñ", "\t", "", None]
+    rows = [(i, odd[i % 7], None if i % 5 == 0 else i % 3, float(i), None if i % 4 else f"t{i}") for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, artist string, year int, length double, title string")
+    ours, theirs = tmp_path / "ours", tmp_path / "theirs"
+    write_many_folders(df.limit(3), str(ours), ["id", "artist"])
+    write_many_folders(df, str(ours), ["artist", "year"])
+    df.write.partitionBy("artist", "year").parquet(str(theirs))
+    folders = lambda root: {str(p.parent.relative_to(root)) for p in root.rglob("*.parquet")}
+    assert folders(ours) == folders(theirs) and (ours / "_SUCCESS").exists()
+    # Small batches split the rows of a folder.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        write_many_folders(df, str(ours), ["artist", "year"])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    read = lambda root: sorted(map(str, spark.read.schema(df.schema).parquet(str(root)).select(*df.columns).collect()))
+    assert read(ours) == read(theirs) and len(read(ours)) == 400
