@@ -113,6 +113,17 @@ def test_copies_without_an_article_keep_their_text(spark):
             assert got[60:63] == ["\n\n".join(["Home", *story, "All rights reserved"])] * 3 and got[63] in ("before", "after")
 
 
+def test_articles_are_compared_and_kept_whole(spark):
+    page = lambda *text: "<nav>Home</nav><article>" + "".join(f"<p>{t}</p>" for t in text) + "</article>"
+    stories = [[f"story {i} tells much of its own", "Share this page", f"story {i} ends here", "All rights reserved"] for i in range(9)]
+    rows = [(f"http://h.org/{i}", page(*story)) for i, story in enumerate(stories)]
+    rows += [("http://h.org/0", page(*stories[0])), ("http://h.org/00", ""), ("http://alone.org/", page("mine")), (None, None)]
+    expected = [("\n\n".join(story), [1, 3]) for story in [*stories, stories[0]]] + [("", []), ("mine", []), ("", [])]
+    for parts in (1, 8):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        assert [(r.text, r.shared) for r in page_text.main_text(pages(spark, rows)).orderBy("page_id").collect()] == expected
+
+
 def made_vectors(spark, n=700):
     pick = np.random.default_rng(2)
     centres = pick.normal(size=(40, 12))
